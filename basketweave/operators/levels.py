@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.functions.thresholds import support_threshold_col
-from basketweave.session import materialize
+from basketweave.session import save_counted
 
 ITEMS = "items"
 ITEMSET = "itemset"
@@ -83,8 +83,8 @@ def basket_thresholds(
     threshold = support_threshold_col(s, F.col("baskets"))
     if min_count is not None:
         threshold = F.greatest(threshold, F.lit(int(min_count)).cast("long"))
-    table = materialize(counted.withColumn("threshold", threshold))
-    return Thresholds(table, table.count(), g)
+    table, groups = save_counted(counted.withColumn("threshold", threshold), "thresholds")
+    return Thresholds(table, groups, g)
 
 
 def item_counts(baskets: DataFrame, group_cols: Sequence[str]) -> DataFrame:

@@ -48,7 +48,7 @@ from basketweave.operators.vertical import (
     tidset_support,
     vertical_tidsets,
 )
-from basketweave.session import materialize
+from basketweave.session import save_counted
 
 ALGORITHMS = {
     "apriori": "apriori",
@@ -84,9 +84,8 @@ def itemsets_schema(group_fields: Sequence[T.StructField] = ()) -> T.StructType:
     )
 
 
-def _counted(df: DataFrame) -> tuple[DataFrame, int]:
-    saved = materialize(df)
-    return saved, saved.count()
+def _counted(df: DataFrame, name: str = "level") -> tuple[DataFrame, int]:
+    return save_counted(df, name)
 
 
 def _apriori(baskets: DataFrame, th: Thresholds, reshrink: bool) -> DataFrame | None:
@@ -116,7 +115,7 @@ def _eclat(baskets: DataFrame, th: Thresholds) -> DataFrame | None:
     if n1 == 0:
         return None
     levels = [level1]
-    with_ids = materialize(baskets.withColumn(_TID, F.monotonically_increasing_id()))
+    with_ids, _ = _counted(baskets.withColumn(_TID, F.monotonically_increasing_id()), "baskets")
     trimmed = restrict_baskets(with_ids, item_universe(level1, g), n1, g, 2)
     vertical, _ = _counted(frequent_tidsets(pair_tidsets(trimmed, g, _TID), th))
     k = 2

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
@@ -46,6 +47,20 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def save_counted(df: DataFrame, name: str = "table") -> tuple[DataFrame, int]:
+    """Write ``df`` as a Parquet table under the checkpoint folder, in one job.
+
+    Returns the table read back (no lineage, safe from executor loss) and
+    its row count, observed while writing.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    observation = Observation(f"{name}-{uuid.uuid4().hex}")
+    df.observe(observation, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    rows = int(observation.get["rows"])
+    return spark.read.parquet(path), rows
+
+
 def is_empty(df: DataFrame) -> bool:
     """True when ``df`` has no rows; reads at most one row."""
     return df.isEmpty()
