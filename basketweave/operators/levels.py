@@ -71,19 +71,25 @@ def basket_thresholds(
     group_cols: Sequence[str],
     min_support,
     min_count: int | None = None,
+    group_thresholds: DataFrame | None = None,
 ) -> Thresholds:
     """Count the (non-empty) baskets of each group and derive its threshold.
 
-    ``min_support`` is a number or a column expression over the group
-    columns; ``min_count`` is an optional floor on the threshold.
+    ``min_support`` is a number applied to every group.  ``min_count`` is an
+    optional floor on the threshold.  ``group_thresholds`` instead supplies
+    ``(group..., threshold)`` directly; groups missing from it get no rows.
     """
     g = list(group_cols)
     counted = baskets.groupBy(*g).agg(F.count(F.lit(1)).alias("baskets"))
-    s = min_support if isinstance(min_support, Column) else F.lit(float(min_support))
-    threshold = support_threshold_col(s, F.col("baskets"))
-    if min_count is not None:
-        threshold = F.greatest(threshold, F.lit(int(min_count)).cast("long"))
-    table, groups = save_counted(counted.withColumn("threshold", threshold), "thresholds")
+    if group_thresholds is not None:
+        with_threshold = counted.join(group_thresholds.select(*g, F.col("threshold").cast("long")), g)
+    else:
+        s = F.lit(float(min_support))
+        threshold = support_threshold_col(s, F.col("baskets"))
+        if min_count is not None:
+            threshold = F.greatest(threshold, F.lit(int(min_count)).cast("long"))
+        with_threshold = counted.withColumn("threshold", threshold)
+    table, groups = save_counted(with_threshold, "thresholds")
     return Thresholds(table, groups, g)
 
 

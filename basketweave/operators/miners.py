@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -139,20 +139,22 @@ def mine_frequent_itemsets(
     group_cols: Sequence[str] = (),
     min_count: int | None = None,
     items_col: str = ITEMS,
+    group_thresholds: DataFrame | None = None,
 ) -> DataFrame:
     """All frequent itemsets of ``baskets``, of every size.
 
     ``baskets`` needs an array column ``items_col``; it is normalised again
     (stripped, distinct, sorted) and empty baskets are dropped before ``N``
     is counted.  ``min_support`` is a fraction in (0, 1] or an absolute
-    count above 1, or a column over ``group_cols`` giving one per group.
-    With ``group_cols`` every group is mined on its own, with its own ``N``
-    and threshold; ``min_count`` is a floor on every group's threshold.
+    count above 1.  With ``group_cols`` every group is mined on its own,
+    with its own ``N`` and threshold; ``min_count`` is a floor on every
+    group's threshold, and ``group_thresholds`` ``(group..., threshold)``
+    sets each group's basket count threshold directly instead.
 
     Returns ``(group..., itemset, support_count, support)``.  No baskets, or
     no frequent item, gives an empty frame with that schema.
     """
-    if not isinstance(min_support, Column):
+    if group_thresholds is None:
         min_support = validate_min_support(min_support)
     algo = resolve_algorithm(algorithm)
     g = list(group_cols)
@@ -163,7 +165,7 @@ def mine_frequent_itemsets(
         g = [_ONE_GROUP]
         prepared = prepared.withColumn(_ONE_GROUP, F.lit(0))
     prepared = prepared.select(*g, ITEMS)
-    th = basket_thresholds(prepared, g, min_support, min_count)
+    th = basket_thresholds(prepared, g, min_support, min_count, group_thresholds)
     if algo == "eclat":
         result = _eclat(prepared, th)
     else:

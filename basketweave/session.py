@@ -18,16 +18,20 @@ CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, registered with the context."""
+    """The session's shared checkpoint folder, registered with the context.
+
+    Taken from the context if already set, else from ``spark.checkpoint.dir``;
+    if neither names one, a ``_checkpoints`` folder in the session's
+    warehouse (``spark.sql.warehouse.dir``, shared storage on a cluster).
+    """
     sc = spark.sparkContext
     current = sc._jsc.sc().getCheckpointDir()
     if current.isDefined():
         return current.get()
     configured = spark.conf.get(CHECKPOINT_DIR_CONF, None) or sc.getConf().get(CHECKPOINT_DIR_CONF, None)
     if not configured:
-        raise RuntimeError(
-            f"{CHECKPOINT_DIR_CONF} is not set; point it at a folder every executor can reach"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        configured = warehouse.rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc._jsc.sc().getCheckpointDir().get()
 
