@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.functions.thresholds import support_threshold_col
-from basketweave.session import save_counted
+from basketweave.session import LevelStore
 
 ITEMS = "items"
 ITEMSET = "itemset"
@@ -44,12 +44,15 @@ class Thresholds:
     """Per-group basket counts and support thresholds.
 
     ``table`` has the group columns plus ``baskets`` and ``threshold``;
-    ``groups`` is its row count, used to decide whether it is broadcast.
+    ``groups`` is its row count, used to decide whether it is broadcast, and
+    ``feasible`` counts the groups with at least ``threshold`` baskets; no
+    itemset can be frequent in the others.
     """
 
     table: DataFrame
     groups: int
     group_cols: list[str]
+    feasible: int = -1
 
     def apply(self, counts: DataFrame) -> DataFrame:
         """Keep rows of ``counts`` whose ``support_count`` reaches their group's threshold."""
@@ -72,6 +75,7 @@ def basket_thresholds(
     min_support,
     min_count: int | None = None,
     group_thresholds: DataFrame | None = None,
+    store: LevelStore | None = None,
 ) -> Thresholds:
     """Count the (non-empty) baskets of each group and derive its threshold.
 
@@ -89,8 +93,9 @@ def basket_thresholds(
         if min_count is not None:
             threshold = F.greatest(threshold, F.lit(int(min_count)).cast("long"))
         with_threshold = counted.withColumn("threshold", threshold)
-    table, groups = save_counted(with_threshold, "thresholds")
-    return Thresholds(table, groups, g)
+    table, groups = (store or LevelStore()).save(with_threshold, "thresholds")
+    feasible = table.where(F.col("baskets") >= F.col("threshold")).count() if groups else 0
+    return Thresholds(table, groups, g, feasible)
 
 
 def item_counts(baskets: DataFrame, group_cols: Sequence[str]) -> DataFrame:

@@ -48,7 +48,7 @@ from basketweave.operators.vertical import (
     tidset_support,
     vertical_tidsets,
 )
-from basketweave.session import save_counted
+from basketweave.session import LevelStore
 
 ALGORITHMS = {
     "apriori": "apriori",
@@ -84,51 +84,49 @@ def itemsets_schema(group_fields: Sequence[T.StructField] = ()) -> T.StructType:
     )
 
 
-def _counted(df: DataFrame, name: str = "level") -> tuple[DataFrame, int]:
-    return save_counted(df, name)
-
-
-def _apriori(baskets: DataFrame, th: Thresholds, reshrink: bool) -> DataFrame | None:
+def _apriori(baskets: DataFrame, th: Thresholds, reshrink: bool, store: LevelStore) -> DataFrame | None:
     g = th.group_cols
-    level1, n1 = _counted(frequent_items(baskets, th))
+    save = store.save
+    level1, n1 = save(frequent_items(baskets, th))
     if n1 == 0:
         return None
     levels = [level1]
-    work, _ = _counted(restrict_baskets(baskets, item_universe(level1, g), n1, g, 2))
-    previous, n_prev = _counted(th.apply(pair_counts(work, g)))
+    work, _ = save(restrict_baskets(baskets, item_universe(level1, g), n1, g, 2))
+    previous, n_prev = save(th.apply(pair_counts(work, g)))
     k = 2
     while n_prev > 0:
         levels.append(previous)
         if reshrink:
-            work, _ = _counted(shrink_baskets(work, previous, n_prev, g, k))
+            work, _ = save(shrink_baskets(work, previous, n_prev, g, k))
         k += 1
-        candidates, n_cand = _counted(candidate_prune(candidate_join(previous, g, k), previous, g, k))
+        candidates, n_cand = save(candidate_prune(candidate_join(previous, g, k), previous, g, k))
         if n_cand == 0:
             break
-        previous, n_prev = _counted(th.apply(candidate_support(work, candidates, n_cand, g, k)))
+        previous, n_prev = save(th.apply(candidate_support(work, candidates, n_cand, g, k)))
     return union_levels(levels, th)
 
 
-def _eclat(baskets: DataFrame, th: Thresholds) -> DataFrame | None:
+def _eclat(baskets: DataFrame, th: Thresholds, store: LevelStore) -> DataFrame | None:
     g = th.group_cols
-    level1, n1 = _counted(frequent_items(baskets, th))
+    save = store.save
+    level1, n1 = save(frequent_items(baskets, th))
     if n1 == 0:
         return None
     levels = [level1]
-    with_ids, _ = _counted(baskets.withColumn(_TID, F.monotonically_increasing_id()), "baskets")
+    with_ids, _ = save(baskets.withColumn(_TID, F.monotonically_increasing_id()), "baskets")
     trimmed = restrict_baskets(with_ids, item_universe(level1, g), n1, g, 2)
-    vertical, _ = _counted(frequent_tidsets(pair_tidsets(trimmed, g, _TID), th))
+    vertical, _ = save(frequent_tidsets(pair_tidsets(trimmed, g, _TID), th))
     k = 2
     while True:
-        level, n_level = _counted(tidset_support(vertical, g))
+        level, n_level = save(tidset_support(vertical, g))
         if n_level == 0:
             break
         levels.append(level)
         k += 1
-        candidates, n_cand = _counted(candidate_prune(candidate_join(level, g, k), level, g, k))
+        candidates, n_cand = save(candidate_prune(candidate_join(level, g, k), level, g, k))
         if n_cand == 0:
             break
-        vertical, _ = _counted(frequent_tidsets(tidset_intersect(candidates, n_cand, vertical, g, k), th))
+        vertical, _ = save(frequent_tidsets(tidset_intersect(candidates, n_cand, vertical, g, k), th))
     return union_levels(levels, th)
 
 
@@ -140,6 +138,7 @@ def mine_frequent_itemsets(
     min_count: int | None = None,
     items_col: str = ITEMS,
     group_thresholds: DataFrame | None = None,
+    store: LevelStore | None = None,
 ) -> DataFrame:
     """All frequent itemsets of ``baskets``, of every size.
 
@@ -149,7 +148,8 @@ def mine_frequent_itemsets(
     count above 1.  With ``group_cols`` every group is mined on its own,
     with its own ``N`` and threshold; ``min_count`` is a floor on every
     group's threshold, and ``group_thresholds`` ``(group..., threshold)``
-    sets each group's basket count threshold directly instead.
+    sets each group's basket count threshold directly instead.  ``store``
+    decides where levels are kept (Parquet tables by default).
 
     Returns ``(group..., itemset, support_count, support)``.  No baskets, or
     no frequent item, gives an empty frame with that schema.
@@ -165,11 +165,14 @@ def mine_frequent_itemsets(
         g = [_ONE_GROUP]
         prepared = prepared.withColumn(_ONE_GROUP, F.lit(0))
     prepared = prepared.select(*g, ITEMS)
-    th = basket_thresholds(prepared, g, min_support, min_count, group_thresholds)
-    if algo == "eclat":
-        result = _eclat(prepared, th)
+    store = store or LevelStore()
+    th = basket_thresholds(prepared, g, min_support, min_count, group_thresholds, store)
+    if th.feasible == 0:
+        result = None
+    elif algo == "eclat":
+        result = _eclat(prepared, th, store)
     else:
-        result = _apriori(prepared, th, reshrink=(algo == "apriori_tid"))
+        result = _apriori(prepared, th, (algo == "apriori_tid"), store)
     out_groups = g if user_groups else []
     if result is None:
         fields = [f for f in prepared.schema.fields if f.name in out_groups]

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,3 +70,32 @@ def save_counted(df: DataFrame, name: str = "table") -> tuple[DataFrame, int]:
 def is_empty(df: DataFrame) -> bool:
     """True when ``df`` has no rows; reads at most one row."""
     return df.isEmpty()
+
+
+class LevelStore:
+    """Where a multi-step job keeps its intermediate tables.
+
+    ``"table"`` (the default) writes each one as Parquet under the checkpoint
+    folder: no lineage, and an executor loss costs only a re-read.
+    ``"memory"`` persists them on the executors instead, for short jobs that
+    are retried as a whole on failure, such as the mining of one streaming
+    micro-batch; :meth:`release` drops them once the result is written.
+    """
+
+    def __init__(self, mode: str = "table"):
+        if mode not in ("table", "memory"):
+            raise ValueError(f"unknown storage mode {mode!r}")
+        self.mode = mode
+        self._held: list[DataFrame] = []
+
+    def save(self, df: DataFrame, name: str = "table") -> tuple[DataFrame, int]:
+        if self.mode == "table":
+            return save_counted(df, name)
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._held.append(kept)
+        return kept, kept.count()
+
+    def release(self) -> None:
+        for df in self._held:
+            df.unpersist()
+        self._held.clear()
