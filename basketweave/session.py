@@ -11,8 +11,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
-
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,12 +57,7 @@ def save_counted(df: DataFrame, name: str = "table") -> tuple[DataFrame, int]:
     Returns the table read back (no lineage, safe from executor loss) and
     its row count, observed while writing.
     """
-    spark = df.sparkSession
-    path = scratch_path(spark, name)
-    observation = Observation(f"{name}-{uuid.uuid4().hex}")
-    df.observe(observation, F.count(F.lit(1)).alias("rows")).write.parquet(path)
-    rows = int(observation.get["rows"])
-    return spark.read.parquet(path), rows
+    return LevelStore().save(df, name)
 
 
 def is_empty(df: DataFrame) -> bool:
@@ -73,29 +66,35 @@ def is_empty(df: DataFrame) -> bool:
 
 
 class LevelStore:
-    """Where a multi-step job keeps its intermediate tables.
-
-    ``"table"`` (the default) writes each one as Parquet under the checkpoint
-    folder: no lineage, and an executor loss costs only a re-read.
-    ``"memory"`` persists them on the executors instead, for short jobs that
-    are retried as a whole on failure, such as the mining of one streaming
-    micro-batch; :meth:`release` drops them once the result is written.
+    """Keeps the intermediate tables of a multi-step job.
+
+    Each table is written as Parquet under the checkpoint folder and read
+    back: no lineage, so plans stay small, and an executor loss costs only a
+    re-read.  :meth:`release` deletes the tables this store wrote, once the
+    job's result has itself been written (as a stream does after each
+    micro-batch); a store that is never released leaves them in place, since
+    the frame it returned still reads them.
     """
 
-    def __init__(self, mode: str = "table"):
-        if mode not in ("table", "memory"):
-            raise ValueError(f"unknown storage mode {mode!r}")
-        self.mode = mode
-        self._held: list[DataFrame] = []
+    def __init__(self):
+        self._paths: list[str] = []
+        self._spark: SparkSession | None = None
 
     def save(self, df: DataFrame, name: str = "table") -> tuple[DataFrame, int]:
-        if self.mode == "table":
-            return save_counted(df, name)
-        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-        self._held.append(kept)
-        return kept, kept.count()
+        spark = df.sparkSession
+        path = scratch_path(spark, name)
+        observation = Observation(f"{name}-{uuid.uuid4().hex}")
+        df.observe(observation, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+        self._paths.append(path)
+        self._spark = spark
+        return spark.read.parquet(path), int(observation.get["rows"])
 
     def release(self) -> None:
-        for df in self._held:
-            df.unpersist()
-        self._held.clear()
+        if self._spark is None:
+            return
+        jvm = self._spark.sparkContext._jvm
+        conf = self._spark.sparkContext._jsc.hadoopConfiguration()
+        for path in self._paths:
+            hpath = jvm.org.apache.hadoop.fs.Path(path)
+            hpath.getFileSystem(conf).delete(hpath, True)
+        self._paths.clear()
