@@ -225,29 +225,33 @@ def candidate_prune(candidates: DataFrame, level: DataFrame, group_cols: Sequenc
     )
 
 
-def candidate_support(
+def contained_candidates(
     baskets: DataFrame,
     candidates: DataFrame,
     candidate_rows: int,
     group_cols: Sequence[str],
     k: int,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """Count the baskets that hold each k-candidate, by walking prefixes.
+    """``(group..., carry..., itemset)`` for every k-candidate each basket holds.
 
     Each basket starts one walk per item that begins some candidate; a walk
     extends with later items of the basket and survives only while its
     prefix is the prefix of a candidate.  Every step is an explode and an
     equi semi-join against the (usually broadcast) candidate prefixes, so no
     basket is ever tested against every candidate and no k-subset outside
-    the candidates is materialised.
+    the candidates is materialised.  ``carry`` columns ride along untouched.
     """
     g = list(group_cols)
+    c = list(carry)
     walk = baskets.select(
         *g,
+        *c,
         F.posexplode(ITEMS).alias("_i", "_x"),
         ITEMS,
     ).select(
         *g,
+        *c,
         F.array("_x").alias("_prefix"),
         F.slice(ITEMS, F.col("_i") + 2, F.size(ITEMS)).alias("_rest"),
     )
@@ -255,11 +259,13 @@ def candidate_support(
         if j > 1:
             walk = walk.select(
                 *g,
+                *c,
                 "_prefix",
                 F.posexplode("_rest").alias("_o", "_y"),
                 "_rest",
             ).select(
                 *g,
+                *c,
                 F.concat("_prefix", F.array("_y")).alias("_prefix"),
                 F.slice("_rest", F.col("_o") + 2, F.size("_rest")).alias("_rest"),
             )
@@ -269,11 +275,20 @@ def candidate_support(
         else:
             prefixes = candidates.select(*g, F.col(ITEMSET).alias("_prefix"))
         walk = walk.join(maybe_broadcast(prefixes, candidate_rows), g + ["_prefix"], "left_semi")
-    return (
-        walk.groupBy(*g, "_prefix")
-        .agg(F.count(F.lit(1)).alias(COUNT))
-        .select(*g, F.col("_prefix").alias(ITEMSET), COUNT)
-    )
+    return walk.select(*g, *c, F.col("_prefix").alias(ITEMSET))
+
+
+def candidate_support(
+    baskets: DataFrame,
+    candidates: DataFrame,
+    candidate_rows: int,
+    group_cols: Sequence[str],
+    k: int,
+) -> DataFrame:
+    """Count the baskets that hold each k-candidate (see :func:`contained_candidates`)."""
+    g = list(group_cols)
+    held = contained_candidates(baskets, candidates, candidate_rows, g, k)
+    return held.groupBy(*g, ITEMSET).agg(F.count(F.lit(1)).alias(COUNT))
 
 
 def union_levels(levels: Sequence[DataFrame], thresholds: Thresholds) -> DataFrame:
