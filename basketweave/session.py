@@ -42,15 +42,6 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and return the reloaded frame.
-
-    The result keeps its partitioning and row order and has no lineage.
-    """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def save_counted(df: DataFrame, name: str = "table") -> tuple[DataFrame, int]:
     """Write ``df`` as a Parquet table under the checkpoint folder, in one job.
 
