@@ -188,12 +188,10 @@ def select_cutoffs(
         .groupBy("stratum", "measure", "cutoff")
         .agg(F.count(F.lit(1)).alias("n_good"), F.sum(F.col("above").cast("long")).alias("n_lost"))
     )
-    strata = labelled.agg(F.greatest(F.count_distinct("stratum"), F.lit(1)).alias("strata"))
+    strata = max(1, labelled.select("stratum").distinct().count())
     share = max_false_rejection / len(cutoffs)
     tests = sum(map(len, cutoffs.values()))
-    proven = counted.join(F.broadcast(strata)).where(
-        binomial_tail(F.col("n_lost"), F.col("n_good"), share) <= error_probability / (tests * F.col("strata"))
-    )
+    proven = counted.where(binomial_tail(F.col("n_lost"), F.col("n_good"), share) <= error_probability / (tests * strata))
     return proven.groupBy("stratum", "measure").agg(
         F.min("cutoff").alias("cutoff"), F.min_by("n_good", "cutoff").alias("n_good"), F.min_by("n_lost", "cutoff").alias("n_lost")
     )
