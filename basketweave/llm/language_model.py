@@ -17,6 +17,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -182,21 +183,22 @@ def _score_rows(docs: DataFrame, words: pa.Table, grams: pa.Table) -> DataFrame:
             base, known = np.zeros(len(ids)), np.zeros(len(ids), np.int64)
             rare: Counter[tuple[int, bytes]] = Counter()
             for at, tokens in enumerate(split):
-                values = np.fromiter((look(w, missing) for w in [*tokens, b""]), float, len(tokens) + 1)
+                values = np.fromiter(map(look, [*tokens, b""], repeat(missing)), float, len(tokens) + 1)
                 unknown = np.isnan(values)
                 base[at], known[at] = values[~unknown].sum(), len(values) - unknown.sum()
                 rare.update((at, tokens[i] if i < len(tokens) else b"") for i in np.flatnonzero(unknown).tolist())
-            # all places of a gram are looked up at once: numbers of gram and text are sorted together
+            # all places of a gram are looked up at once: grams are sorted with the number of their text below them
             found, sizes = _grams(split)
-            place = np.repeat(np.arange(len(ids)), sizes)
-            order = np.argsort(found, kind="stable")
-            distinct, n = _runs(found[order])
+            found = found << np.uint64(24) | np.repeat(np.arange(len(ids), dtype=np.uint64), sizes)
+            found.sort()
+            place, found = (found & np.uint64((1 << 24) - 1)).astype(np.int64), found >> np.uint64(24)
+            distinct, n = _runs(found)
             where = np.minimum(np.searchsorted(keys, distinct), max(0, len(keys) - 1))
             hit = keys[where] == distinct if len(keys) else np.zeros(len(distinct), bool)
             value = np.where(hit, scores[where] if len(keys) else 0.0, 0.0)
-            total = np.bincount(place[order], np.repeat(value, n), len(ids))
+            total = np.bincount(place, np.repeat(value, n), len(ids))
             left = np.repeat(~hit, n)
-            pairs = Counter(zip(place[order][left].tolist(), found[order][left].tolist(), strict=True))
+            pairs = Counter(zip(place[left].tolist(), found[left].tolist(), strict=True))
             heads, rows, codes = len(ids), len(rare), len(pairs)
             yield pa.RecordBatch.from_arrays(
                 [
