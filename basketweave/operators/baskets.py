@@ -19,28 +19,28 @@ from basketweave.functions.text import (
 )
 
 ITEMS = "items"
+# Marks an items column that is normal already, so that it is not normalised twice.
+NORMAL = {"normal": True}
 
 
 def parse_baskets(df: DataFrame, delimiter: str = ",", line_col: str = "value", keep=()) -> DataFrame:
     """Parse one basket per line of ``line_col``; keep the ``keep`` columns.
 
-    Empty baskets stay; :func:`drop_empty_baskets` removes them.
+    Empty baskets stay.
     """
-    return df.select(*keep, parse_basket(F.col(line_col), delimiter).alias(ITEMS))
+    return df.select(*keep, parse_basket(F.col(line_col), delimiter).alias(ITEMS, metadata=NORMAL))
 
 
 def normalize_baskets(df: DataFrame, items_col: str = ITEMS, keep=()) -> DataFrame:
     """Normalise an existing array column: strip, drop null and blank, distinct, sort.
 
-    A null array gives an empty basket.
+    A null array gives an empty basket.  A column that was normalised before
+    is taken as it is.
     """
+    if df.schema[items_col].metadata.get("normal"):
+        return df.select(*keep, F.col(items_col).alias(ITEMS, metadata=NORMAL))
     items = F.coalesce(F.col(items_col).cast("array<string>"), F.array().cast("array<string>"))
-    return df.select(*keep, normalize_items(items).alias(ITEMS))
-
-
-def drop_empty_baskets(df: DataFrame) -> DataFrame:
-    """Remove baskets with no items, before the baskets are counted."""
-    return df.where(F.size(ITEMS) > 0)
+    return df.select(*keep, normalize_items(items).alias(ITEMS, metadata=NORMAL))
 
 
 def resolve_basket_column(df: DataFrame, delimiter: str = ",", keep=()) -> DataFrame:

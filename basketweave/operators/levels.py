@@ -27,7 +27,7 @@ SUPPORT = "support"
 
 # Broadcast a side only below this many rows; above it Spark shuffles both
 # sides (and AQE may still pick a broadcast from the real sizes).
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_ROW_LIMIT = 200_000
 
 
 def cols(names: Sequence[str]) -> list[Column]:
@@ -126,34 +126,18 @@ def restrict_baskets(
     universe_rows: int,
     group_cols: Sequence[str],
     min_size: int,
-    id_col: str | None = None,
 ) -> DataFrame:
     """Keep only the basket items listed in ``universe``; drop baskets under ``min_size``.
 
-    When the universe is small it is broadcast as one sorted array per group
-    and intersected in place, which needs no shuffle.  Otherwise the baskets
-    are exploded, semi-joined and regrouped by ``id_col``.
+    Baskets are exploded, semi-joined to the listed items and regrouped, so a
+    basket costs as much as its own items however many are listed.  Columns
+    besides the items ride along.
     """
-    g = list(group_cols)
-    if not g:
-        keyed = restrict_baskets(
-            baskets.withColumn("_all", F.lit(0)),
-            universe.withColumn("_all", F.lit(0)),
-            universe_rows,
-            ["_all"],
-            min_size,
-            id_col,
-        )
-        return keyed.drop("_all")
-    if universe_rows <= BROADCAST_ROW_LIMIT or id_col is None:
-        per_group = universe.groupBy(*g).agg(F.array_sort(F.collect_set("item")).alias("_keep"))
-        joined = baskets.join(maybe_broadcast(per_group, universe_rows), g)
-        out = joined.withColumn(ITEMS, F.array_intersect(ITEMS, "_keep")).drop("_keep")
-    else:
-        exploded = baskets.select(*g, id_col, F.explode(ITEMS).alias("item"))
-        kept = exploded.join(universe, g + ["item"], "left_semi")
-        out = kept.groupBy(*g, id_col).agg(F.array_sort(F.collect_list("item")).alias(ITEMS))
-    return out.where(F.size(ITEMS) >= min_size)
+    rest = [c for c in baskets.columns if c != ITEMS]
+    items = baskets.withColumn("_basket", F.monotonically_increasing_id()).select("_basket", *rest, F.explode(ITEMS).alias("item"))
+    kept = items.join(maybe_broadcast(universe, universe_rows), [*group_cols, "item"], "left_semi")
+    regrouped = kept.groupBy("_basket", *rest).agg(F.array_sort(F.collect_list("item")).alias(ITEMS))
+    return regrouped.where(F.size(ITEMS) >= min_size).drop("_basket")
 
 
 def pair_counts(baskets: DataFrame, group_cols: Sequence[str]) -> DataFrame:

@@ -36,17 +36,16 @@ from basketweave.operators.levels import (
     candidate_support,
     frequent_items,
     item_universe,
+    maybe_broadcast,
     pair_counts,
     restrict_baskets,
     union_levels,
 )
 from basketweave.operators.trimming import shrink_baskets
 from basketweave.operators.vertical import (
-    frequent_tidsets,
     pair_tidsets,
     tidset_intersect,
     tidset_support,
-    vertical_tidsets,
 )
 from basketweave.session import LevelStore
 
@@ -97,7 +96,7 @@ def _apriori(baskets: DataFrame, th: Thresholds, reshrink: bool, store: LevelSto
     while n_prev > 0:
         levels.append(previous)
         if reshrink:
-            work, _ = save(shrink_baskets(work, previous, n_prev, g, k))
+            work, _ = save(shrink_baskets(work, previous, g, k))
         k += 1
         candidates, n_cand = save(candidate_prune(candidate_join(previous, g, k), previous, g, k))
         if n_cand == 0:
@@ -114,19 +113,19 @@ def _eclat(baskets: DataFrame, th: Thresholds, store: LevelStore) -> DataFrame |
         return None
     levels = [level1]
     with_ids, _ = save(baskets.withColumn(_TID, F.monotonically_increasing_id()), "baskets")
-    trimmed = restrict_baskets(with_ids, item_universe(level1, g), n1, g, 2)
-    vertical, _ = save(frequent_tidsets(pair_tidsets(trimmed, g, _TID), th))
+    trimmed, _ = save(restrict_baskets(with_ids, item_universe(level1, g), n1, g, 2), "baskets")
+    level, n_level = save(th.apply(pair_counts(trimmed, g)))
+    vertical, _ = save(pair_tidsets(trimmed, level, n_level, g, _TID))
     k = 2
-    while True:
-        level, n_level = save(tidset_support(vertical, g))
-        if n_level == 0:
-            break
+    while n_level > 0:
         levels.append(level)
         k += 1
         candidates, n_cand = save(candidate_prune(candidate_join(level, g, k), level, g, k))
         if n_cand == 0:
             break
-        vertical, _ = save(frequent_tidsets(tidset_intersect(candidates, n_cand, vertical, g, k), th))
+        held, _ = save(tidset_intersect(candidates, n_cand, vertical, g, k))
+        level, n_level = save(th.apply(tidset_support(held, g)))
+        vertical = held.join(maybe_broadcast(level, n_level), [*g, ITEMSET], "left_semi")
     return union_levels(levels, th)
 
 
@@ -142,9 +141,9 @@ def mine_frequent_itemsets(
 ) -> DataFrame:
     """All frequent itemsets of ``baskets``, of every size.
 
-    ``baskets`` needs an array column ``items_col``; it is normalised again
-    (stripped, distinct, sorted) and empty baskets are dropped before ``N``
-    is counted.  ``min_support`` is a fraction in (0, 1] or an absolute
+    ``baskets`` needs an array column ``items_col``; it is normalised
+    (stripped, distinct, sorted) unless it was before, and empty baskets are
+    dropped before ``N`` is counted.  ``min_support`` is a fraction in (0, 1] or an absolute
     count above 1.  With ``group_cols`` every group is mined on its own,
     with its own ``N`` and threshold; ``min_count`` is a floor on every
     group's threshold, and ``group_thresholds`` ``(group..., threshold)``
@@ -164,8 +163,8 @@ def mine_frequent_itemsets(
     if not user_groups:
         g = [_ONE_GROUP]
         prepared = prepared.withColumn(_ONE_GROUP, F.lit(0))
-    prepared = prepared.select(*g, ITEMS)
     store = store or LevelStore()
+    prepared, _ = store.save(prepared.select(*g, ITEMS), "baskets")
     th = basket_thresholds(prepared, g, min_support, min_count, group_thresholds, store)
     if th.feasible == 0:
         result = None

@@ -19,13 +19,15 @@ from pyspark.sql import types as T
 from basketweave.functions.text import normalize_items
 from basketweave.functions.thresholds import validate_min_confidence
 from basketweave.operators.levels import COUNT, ITEMSET, SUPPORT, maybe_broadcast
+from basketweave.session import save_counted
 
 ANTECEDENT = "antecedent"
 CONSEQUENT = "consequent"
 CONFIDENCE = "confidence"
 
-# A k-itemset has 2**k - 2 splits; beyond this size the expansion is refused.
-MAX_RULE_ITEMS = 30
+# Splits of itemsets up to this size are enumerated; larger itemsets look for
+# the antecedents that exist, since a k-itemset has 2**k - 2 splits.
+ENUMERATED_ITEMS = 12
 
 
 def rules_schema(group_fields: Sequence[T.StructField] = ()) -> T.StructType:
@@ -50,10 +52,7 @@ def rule_splits(itemsets: DataFrame, group_cols: Sequence[str] = ()) -> DataFram
     g = list(group_cols)
     k = F.size(ITEMSET)
     one = F.lit(1).cast("long")
-    masks = F.when(k <= MAX_RULE_ITEMS, F.sequence(one, F.call_function("shiftleft", one, k) - 2)).otherwise(
-        F.raise_error(F.lit(f"itemsets above {MAX_RULE_ITEMS} items are too large to split into rules"))
-        .cast("array<bigint>")
-    )
+    masks = F.sequence(one, F.call_function("shiftleft", one, k) - 2)
     exploded = itemsets.where(k >= 2).select(*g, ITEMSET, COUNT, SUPPORT, F.explode(masks).alias("_mask"))
 
     def in_antecedent(x, i):
@@ -69,6 +68,33 @@ def rule_splits(itemsets: DataFrame, group_cols: Sequence[str] = ()) -> DataFram
     )
 
 
+def contained_splits(large: DataFrame, itemsets: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
+    """The splits of ``large`` itemsets whose antecedent is one of ``itemsets``.
+
+    An antecedent grows item by item in sorted order and only as long as some
+    itemset begins with it, so the work follows the itemsets that exist.
+    """
+    g = list(group_cols)
+    begins = itemsets.select(
+        *g, F.explode(F.transform(F.sequence(F.lit(1), F.size(ITEMSET)), lambda n: F.slice(ITEMSET, 1, n))).alias(ANTECEDENT)
+    )
+    begins, n_begins = save_counted(begins.distinct(), "antecedents")
+    walk = large.withColumn(ANTECEDENT, F.array().cast("array<string>")).withColumn("_rest", F.col(ITEMSET))
+    splits = None
+    while True:
+        longer = walk.select("*", F.posexplode("_rest").alias("_i", "_item")).select(
+            *g, ITEMSET, COUNT, SUPPORT,
+            F.concat(ANTECEDENT, F.array("_item")).alias(ANTECEDENT),
+            F.slice("_rest", F.col("_i") + 2, F.size("_rest")).alias("_rest"),
+        )
+        walk, n = save_counted(longer.join(maybe_broadcast(begins, n_begins), [*g, ANTECEDENT], "left_semi"), "antecedents")
+        splits = walk if splits is None else splits.unionByName(walk)
+        if n == 0:
+            break
+    consequent = F.array_except(ITEMSET, ANTECEDENT)
+    return splits.where(F.size(ANTECEDENT) < F.size(ITEMSET)).select(*g, ITEMSET, COUNT, SUPPORT, ANTECEDENT, consequent.alias(CONSEQUENT))
+
+
 def support_lookup(itemsets: DataFrame, group_cols: Sequence[str] = (), deduplicate: bool = True) -> DataFrame:
     """``(group..., antecedent, antecedent_support)``; the largest support wins on repeats."""
     g = list(group_cols)
@@ -125,5 +151,9 @@ def association_rules(
             F.col(SUPPORT).cast("double").alias(SUPPORT),
         )
     lookup = support_lookup(table, g, deduplicate=normalize)
-    scored = rule_confidence(rule_splits(table, g), lookup, itemset_rows, g)
+    splits = rule_splits(table.where(F.size(ITEMSET) <= ENUMERATED_ITEMS), g)
+    large = table.where(F.size(ITEMSET) > ENUMERATED_ITEMS)
+    if not large.isEmpty():
+        splits = splits.unionByName(contained_splits(large, table, g))
+    scored = rule_confidence(splits, lookup, itemset_rows, g)
     return scored.where(F.col(CONFIDENCE) >= F.lit(c))

@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 
 from basketweave.operators.levels import (
     COUNT,
-    ITEMS,
     ITEMSET,
     item_universe,
-    maybe_broadcast,
     restrict_baskets,
 )
+from basketweave.session import save_counted
 
 
 def item_frequency_rank(frequent_items: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
@@ -38,44 +37,8 @@ def item_frequency_rank(frequent_items: DataFrame, group_cols: Sequence[str] = (
     return df.withColumn("rank", (F.row_number().over(order) - 1).cast("int"))
 
 
-def project_frequent_items(
-    baskets: DataFrame,
-    ranked_items: DataFrame,
-    ranked_rows: int,
-    group_cols: Sequence[str] = (),
-) -> DataFrame:
-    """Keep only frequent items in each basket, ordered by their rank.
-
-    Baskets left with fewer than two items are dropped: they cannot hold a
-    frequent pair.  The ranking is joined as one array of ``(rank, item)``
-    structs per group, broadcast when small.
-    """
-    g = list(group_cols)
-    if not g:
-        g = ["_all"]
-        baskets = baskets.withColumn("_all", F.lit(0))
-        ranked_items = ranked_items.withColumn("_all", F.lit(0))
-    per_group = ranked_items.groupBy(*g).agg(
-        F.array_sort(F.collect_list(F.struct(F.col("rank"), F.col("item")))).alias("_ranked")
-    )
-    joined = baskets.join(maybe_broadcast(per_group, ranked_rows), g)
-    ordered = F.transform(
-        F.filter("_ranked", lambda r: F.array_contains(F.col(ITEMS), r["item"])),
-        lambda r: r["item"],
-    )
-    out = joined.withColumn(ITEMS, ordered).drop("_ranked").where(F.size(ITEMS) >= 2)
-    return out.drop("_all") if "_all" in out.columns else out
-
-
-def shrink_baskets(
-    baskets: DataFrame,
-    level: DataFrame,
-    level_rows: int,
-    group_cols: Sequence[str],
-    k: int,
-    id_col: str | None = None,
-) -> DataFrame:
+def shrink_baskets(baskets: DataFrame, level: DataFrame, group_cols: Sequence[str], k: int) -> DataFrame:
     """After level ``k``, keep items that occur in a frequent k-itemset and
     drop baskets shorter than ``k + 1``."""
-    universe = item_universe(level, group_cols)
-    return restrict_baskets(baskets, universe, level_rows * k, group_cols, k + 1, id_col)
+    universe, rows = save_counted(item_universe(level, group_cols), "items")
+    return restrict_baskets(baskets, universe, rows, group_cols, k + 1)

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketweave.operators.levels import COUNT, ITEMS, ITEMSET, Thresholds, maybe_broadcast
+from basketweave.operators.levels import COUNT, ITEMS, ITEMSET, maybe_broadcast
 
 BLOCK_BITS = 15  # 2**15 = 32,768 ids per block
 TIDS = "tids"
@@ -45,23 +45,18 @@ def vertical_tidsets(
     ).select(*g, F.array("item").alias(ITEMSET), BLOCK, TIDS)
 
 
-def pair_tidsets(baskets: DataFrame, group_cols: Sequence[str], id_col: str) -> DataFrame:
-    """Id sets of every item pair that occurs in some basket.
-
-    Built from each basket's own pairs, so the cross product of frequent
-    items is never formed.
-    """
+def pair_tidsets(baskets: DataFrame, pairs: DataFrame, pair_rows: int, group_cols: Sequence[str], id_col: str) -> DataFrame:
+    """Id sets of the listed item pairs (``itemset``), from each basket's own pairs."""
     g = list(group_cols)
     first = baskets.select(*g, id_col, F.posexplode(ITEMS).alias("_i", "_a"), ITEMS)
-    pairs = first.select(
-        *g,
-        id_col,
-        "_a",
-        F.explode(F.slice(ITEMS, F.col("_i") + 2, F.size(ITEMS))).alias("_b"),
+    held = first.select(*g, id_col, "_a", F.explode(F.slice(ITEMS, F.col("_i") + 2, F.size(ITEMS))).alias("_b"))
+    wanted = pairs.select(*g, F.element_at(ITEMSET, 1).alias("_a"), F.element_at(ITEMSET, 2).alias("_b"))
+    return (
+        held.join(maybe_broadcast(wanted, pair_rows), [*g, "_a", "_b"], "left_semi")
+        .groupBy(*g, "_a", "_b", block_of(id_col).alias(BLOCK))
+        .agg(F.sort_array(F.collect_list(id_col)).alias(TIDS))
+        .select(*g, F.array("_a", "_b").alias(ITEMSET), BLOCK, TIDS)
     )
-    return pairs.groupBy(*g, "_a", "_b", block_of(id_col).alias(BLOCK)).agg(
-        F.sort_array(F.collect_list(id_col)).alias(TIDS)
-    ).select(*g, F.array("_a", "_b").alias(ITEMSET), BLOCK, TIDS)
 
 
 def tidset_support(vertical: DataFrame, group_cols: Sequence[str]) -> DataFrame:
@@ -70,17 +65,6 @@ def tidset_support(vertical: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     return vertical.groupBy(*g, ITEMSET).agg(F.sum(F.size(TIDS)).cast("long").alias(COUNT))
 
 
-def frequent_tidsets(vertical: DataFrame, thresholds: Thresholds) -> DataFrame:
-    """Rows of itemsets whose summed id-set size reaches the group's threshold.
-
-    The sum runs as a window over ``(group, itemset)``, so the id sets are
-    filtered in the same pass that counts them.
-    """
-    g = thresholds.group_cols
-    total = F.sum(F.size(TIDS)).over(Window.partitionBy(*g, ITEMSET)).cast("long")
-    return thresholds.apply(vertical.withColumn(COUNT, total)).drop(COUNT)
-
-
 def tidset_intersect(
     candidates: DataFrame,
     candidate_rows: int,

@@ -26,7 +26,7 @@ _G = "_group"
 
 def _prepared(spark: SparkSession, tables_dir: str, min_support: float, keep=()):
     s = validate_min_support(min_support)
-    baskets = line_baskets(spark, tables_dir, ",", keep=keep).withColumn(_G, F.lit(0))
+    baskets, _ = save_counted(line_baskets(spark, tables_dir, ",", keep=keep).withColumn(_G, F.lit(0)), "baskets")
     th = basket_thresholds(baskets, [_G], s)
     return baskets, th
 
