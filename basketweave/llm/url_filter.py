@@ -102,6 +102,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES,
         F.sum(F.when((F.col("ruled") == verdict) & ~F.col("held_out"), F.col("n")).otherwise(0)).alias(name)
         for verdict, name in (("allow", "accepted"), ("block", "rejected"))
     ])
+    counts, _ = save_counted(counts, "url-grams")
     ratios, _ = save_counted(gram_log_ratios(counts), "url-model")
     asked = grams.where("ruled is null or held_out")
     scores = asked.join(ratios, "gram").groupBy("address", "ruled", "n").agg(F.avg("log_ratio").alias("score"))
