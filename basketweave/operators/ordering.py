@@ -25,14 +25,6 @@ def rule_order() -> list[Column]:
     return [F.size(ANTECEDENT) + F.size(CONSEQUENT), F.col(ANTECEDENT), F.col(CONSEQUENT)]
 
 
-def sort_itemsets(itemsets: DataFrame) -> DataFrame:
-    return itemsets.orderBy(*itemset_order())
-
-
-def sort_rules(rules: DataFrame) -> DataFrame:
-    return rules.orderBy(*rule_order())
-
-
 def with_positions(df: DataFrame, order: list[Column], position_col: str = "position") -> DataFrame:
     """Sort ``df`` by ``order`` and number the rows from 1 in that order.
 

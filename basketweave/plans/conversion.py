@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from basketweave.functions.text import WHITESPACE_MODE
@@ -10,6 +12,8 @@ from basketweave.session import scratch_path
 from basketweave.sources.records import read_records, write_records
 from basketweave.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def convert_lines_to_records(
     spark: SparkSession,
@@ -18,12 +22,11 @@ def convert_lines_to_records(
     output_path: str | None = None,
     overwrite: bool = False,
 ) -> DataFrame:
-    """Write the delivered lines as a Parquet folder of basket records and
-    return the records read back.  The number written is in the result's
-    row count and is returned by :func:`write_records`."""
+    """Write the delivered lines as a Parquet folder of basket records, log
+    how many were written, and return the records read back."""
     out = output_path or scratch_path(spark, "records")
     lines = read_table(spark, tables_dir, BASKET_LINES).select("value")
-    write_records(lines, out, delimiter, overwrite)
+    log.info("%d basket records written to %s", write_records(lines, out, delimiter, overwrite), out)
     return read_records(spark, out)
 
 

@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketweave.functions.thresholds import validate_min_confidence, validate_min_support
 from basketweave.operators.miners import mine_frequent_itemsets
 from basketweave.operators.rules import ANTECEDENT, CONSEQUENT
 from basketweave.plans.batch import mine_rules
 from basketweave.plans.common import FEATURE_ROWS
-from basketweave.sources.features import wide_to_basket_text, wide_to_baskets
+from basketweave.plans.jobs import mine_rules_to_text
+from basketweave.session import scratch_path
+from basketweave.sources.features import read_wide_csv, wide_to_basket_text, wide_to_baskets
 from basketweave.sources.tables import read_table
-from basketweave.sources.text import write_lines
+from basketweave.sources.text import read_basket_text, write_lines
 
 CLASS_PREFIX = "target_"
 
@@ -27,13 +30,38 @@ def features_to_text(
     include_target: bool = False,
     output_path: str | None = None,
 ) -> DataFrame:
-    """One basket line per feature row: present features in column order,
-    then the label item when asked; a row with no item gives a blank line.
-    Written as text when ``output_path`` is given."""
-    lines = wide_to_basket_text(read_table(spark, tables_dir, FEATURE_ROWS), include_target)
-    if output_path is not None:
-        write_lines(lines, output_path, "value")
-    return lines
+    """Write one basket line per feature row and return the lines of that text.
+
+    A line holds the present features in column order, then the label item
+    when asked; a row with no item gives a blank line.  ``output_path`` must
+    not exist; by default it is a fresh folder in the checkpoint area.
+    """
+    out = output_path or scratch_path(spark, "feature-text")
+    write_lines(wide_to_basket_text(read_table(spark, tables_dir, FEATURE_ROWS), include_target), out, "value")
+    return read_basket_text(spark, out)
+
+
+def rules_from_csv(
+    spark: SparkSession,
+    csv_path: str,
+    output_path: str,
+    min_support: float = 0.05,
+    min_confidence: float = 0.7,
+    algorithm: str = "datid",
+) -> DataFrame:
+    """From a wide CSV with a header to sorted rule lines ``(position, line)``.
+
+    The labelled basket text goes to ``<output_path>/baskets`` and the rule
+    lines to ``<output_path>/rules``; neither may exist.  Thresholds are
+    checked before anything is read.
+    """
+    validate_min_support(min_support)
+    validate_min_confidence(min_confidence)
+    baskets = f"{output_path.rstrip('/')}/baskets"
+    write_lines(wide_to_basket_text(read_wide_csv(spark, csv_path), include_target=True), baskets, "value")
+    return mine_rules_to_text(
+        read_basket_text(spark, baskets), f"{output_path.rstrip('/')}/rules", min_support, min_confidence, algorithm
+    )
 
 
 def feature_basket_text(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -51,11 +51,6 @@ def save_counted(df: DataFrame, name: str = "table") -> tuple[DataFrame, int]:
     return LevelStore().save(df, name)
 
 
-def is_empty(df: DataFrame) -> bool:
-    """True when ``df`` has no rows; reads at most one row."""
-    return df.isEmpty()
-
-
 class LevelStore:
     """Keeps the intermediate tables of a multi-step job.
 

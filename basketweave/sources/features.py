@@ -18,11 +18,11 @@ TARGET = "target"
 
 
 def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV with a header; ``feat_*`` columns are read as doubles."""
+    """A CSV with a header; ``feat_*`` columns are read as doubles, empty fields as null."""
     raw = spark.read.option("header", True).csv(path)
     return raw.select(
         *[
-            F.col(c).cast("double").alias(c) if c.startswith(FEATURE_PREFIX) else F.col(c)
+            F.col(c).cast("double").alias(c) if c.startswith(FEATURE_PREFIX) else F.nullif(F.col(c), F.lit("")).alias(c)
             for c in raw.columns
         ]
     )

@@ -14,9 +14,3 @@ def read_basket_text(spark: SparkSession, path: str) -> DataFrame:
 def write_lines(lines: DataFrame, path: str, line_col: str = "line", overwrite: bool = False) -> None:
     """Write one text line per row.  Fails if ``path`` exists unless ``overwrite``."""
     lines.select(F.col(line_col).alias("value")).write.mode("overwrite" if overwrite else "errorifexists").text(path)
-
-
-def write_basket_text(baskets: DataFrame, path: str, delimiter: str = ",", overwrite: bool = False) -> None:
-    """Write each basket's items joined by ``delimiter``; an empty basket is a blank line."""
-    lines = baskets.select(F.array_join(F.coalesce("items", F.array().cast("array<string>")), delimiter).alias("line"))
-    write_lines(lines, path, overwrite=overwrite)
