@@ -34,7 +34,9 @@ HELD_OUT_ONE_IN = 10
 #: Entries sent to every task; the others are joined.
 FREQUENT_WORDS = 200_000
 FREQUENT_GRAMS = 500_000
-_COUNTED_AT_ONCE = 400_000
+#: Bytes of text worked on together; counts and codes take some sixty times as much.
+_SLICE_BYTES = 2 << 20
+_COUNTED_AT_ONCE = 600_000
 _END = b"\n"
 
 
@@ -75,7 +77,7 @@ def count_training_text(docs: DataFrame) -> DataFrame:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words: Counter[bytes] = Counter()
         grams: Counter[int] = Counter()
-        for ids, texts in text_slices(batches):
+        for ids, texts in text_slices(batches, size=_SLICE_BYTES):
             split = [t.lower().split() for i, t in zip(ids, texts, strict=True) if not held_out(i)]
             if not split:
                 continue
@@ -178,7 +180,7 @@ def _score_rows(docs: DataFrame, words: pa.Table, grams: pa.Table) -> DataFrame:
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         look = word_scores.get
-        for ids, texts in text_slices(batches):
+        for ids, texts in text_slices(batches, size=_SLICE_BYTES):
             split = [t.lower().split() for t in texts]
             base, known = np.zeros(len(ids)), np.zeros(len(ids), np.int64)
             rare: Counter[tuple[int, bytes]] = Counter()
