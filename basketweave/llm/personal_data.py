@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 import string
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -107,14 +108,22 @@ def undisguise(text: str) -> tuple[str, list[int], list[int]]:
     return "".join(out), [*starts, *range(done, len(text))], [*ends, *range(done + 1, len(text) + 1)]
 
 
+def _covered(span: tuple[int, int, str], known: list[tuple[int, int]]) -> bool:
+    """Whether one of ``known``, sorted and apart from each other, holds all of ``span``."""
+    at = bisect_right(known, span[0], key=lambda k: k[0]) - 1
+    return at >= 0 and span[1] <= known[at][1]
+
+
 def disguised_identifiers(text: str, plain: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
-    """Identifiers of ``text`` that only show without disguises; none overlaps one of ``plain``."""
+    """Identifiers of ``text`` that only show without disguises.
+
+    One may hold a part that ``plain`` lists already; it is left out only if a
+    plain one of its kind covers it whole.
+    """
     clear, starts, ends = undisguise(text)
     found = [(starts[a], ends[b - 1], kind) for a, b, kind in identifiers(clear)]
-    taken = bytearray(len(text))
-    for a, b, _ in plain:
-        taken[a:b] = b"\1" * (b - a)
-    return [s for s in found if not any(taken[s[0] : s[1]])]
+    known = {kind: [s[:2] for s in plain if s[2] == kind] for kind in KINDS}
+    return [s for s in found if not _covered(s, known[s[2]])]
 
 
 def personal_spans(raw: bytes) -> tuple[list[tuple[int, int, str]], list[tuple[int, int, str]]]:

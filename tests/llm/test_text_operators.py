@@ -291,7 +291,7 @@ def test_personal_data(spark, nothing):
     assert cut[1] == [("card", "4111 1111 1111 1111"), ("phone", "+1 (988) 555-2485")]
     assert cut[2] == [("email", "jo (at) example (dot) com"), ("email", "ann at mail dot example dot org")]
     assert cut[3] == [("phone", texts[3][5:-6])]
-    assert cut[4][0] == ("email", "nn@example.com") and cut[4][1] == ("email", "ｊｏ＠example．com")
+    assert cut[4] == [("email", "аnn@example.com"), ("email", "nn@example.com"), ("email", "ｊｏ＠example．com")]
     assert cut[5] == cut[6] == cut[7] == []
     assert (found[1].n_card, found[1].n_phone, found[2].n_email) == (1, 1, 0)
     masked = {r["doc_id"]: r["text"] for r in personal_data.mask_personal_data(docs).collect()}
@@ -299,6 +299,18 @@ def test_personal_data(spark, nothing):
     assert personal_data.find_personal_data(nothing).count() == 0
 
 
+def masked_texts(spark, texts: list[str]) -> list[str]:
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = by_id(personal_data.mask_personal_data(docs))
+    return [found[i]["text"] for i in range(len(texts))]
+
+
+def test_partly_disguised_addresses_are_masked_whole(spark):
+    # made-up addresses; the first has a Cyrillic letter
+    texts = ["to jаne@example.com now", "to john dot smith@example.com now", "to jo@example.com dot"]
+    assert masked_texts(spark, texts) == ["to [email] now", "to [email] now", "to [email] dot"]
+
+
 def test_plain_emails_match_the_pattern():
     rng = random.Random(1)
     pattern = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
