@@ -1,11 +1,13 @@
 """Find licence notices by phrases and by set similarity to known notices.
 
-A block of text matches a notice if it holds at least 90% of the notice's
-distinct words.  The join is exact: the notices' words are ordered by how many
+A block of words in a row, over any line ends, matches a notice if it holds at
+least 90% of the notice's distinct words.  Every block of a text counts, at
+whatever word it starts.  The join is exact: the notices' words are ordered by how many
 documents hold them, rarest first, so a matching block must hold one of a
 notice's first few words (prefix filter), must be long enough (length filter),
 and after the rarest shared word must still be able to reach the threshold
-(positional filter).
+(positional filter).  Only for notices that a text as a whole matches are its
+blocks looked at.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from basketweave.llm.batches import text_slices
 from basketweave.sources.tables import read_table
 
 MIN_CONTAINMENT = 0.9
-#: Lines of more words are read as blocks of so many, each starting half a block after the last.
+#: Words of a block; twice the longest notice if that is more.
 BLOCK_WORDS = 64
 
 PHRASES = {b"cc by": "cc-by", b"general public license": "gpl", b"all rights reserved": "reserved"}
@@ -56,7 +58,6 @@ NOTICES = {
 
 # A-Z become a-z; bytes of digits, letters and non-ASCII characters stay; all others part words
 _WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32 for b in range(256))
-_LINE_BYTES = _WORD_BYTES[:10] + b"\n" + _WORD_BYTES[11:]
 
 
 def phrase_places(words: list[bytes]) -> list[tuple[int, str]]:
@@ -75,6 +76,7 @@ class NoticeIndex:
 
     def __init__(self, notices: Mapping[str, list[str]], frequency: Mapping[bytes, int], share: float = MIN_CONTAINMENT):
         self.notices, self.rare = [], defaultdict(list)
+        self.block_words = max([BLOCK_WORDS, *(2 * len(t.split()) for texts in notices.values() for t in texts)])
         for label, texts in notices.items():
             for text in texts:
                 ordered = sorted(set(text.encode().split()), key=lambda w: (frequency.get(w, 0), w))
@@ -83,23 +85,45 @@ class NoticeIndex:
                     self.rare[word].append((len(self.notices), position))
                 self.notices.append((label, ordered, least))
 
-    def matches(self, block: set[bytes]) -> Iterator[tuple[str, float]]:
-        """Label and containment of every notice that ``block`` matches."""
+    def _held(self, block: set[bytes]) -> Iterator[tuple[int, int]]:
+        """Every notice that ``block`` matches, and how many of its words it holds."""
         first: dict[int, int] = {}
         for word in self.rare.keys() & block:
             for notice, position in self.rare[word]:
                 first[notice] = min(position, first.get(notice, position))
         for notice, position in first.items():
-            label, ordered, least = self.notices[notice]
+            _, ordered, least = self.notices[notice]
             if len(block) >= least and len(ordered) - position >= least:
                 held = sum(w in block for w in ordered[position:])
                 if held >= least:
-                    yield label, held / len(ordered)
+                    yield notice, held
+
+    def matches(self, block: set[bytes]) -> Iterator[tuple[str, float]]:
+        """Label and containment of every notice that ``block`` matches."""
+        for notice, held in self._held(block):
+            yield self.notices[notice][0], held / len(self.notices[notice][1])
+
+    def matches_in(self, words: list[bytes]) -> Iterator[tuple[str, float]]:
+        """Label and highest containment of every notice that a block of ``words`` matches."""
+        for notice, _ in self._held(set(words)):
+            label, ordered, least = self.notices[notice]
+            held = most_in_block(words, set(ordered), self.block_words)
+            if held >= least:
+                yield label, held / len(ordered)
 
 
-def _blocks(line: list[bytes]) -> Iterator[set[bytes]]:
-    for at in range(0, max(1, len(line) - BLOCK_WORDS // 2), BLOCK_WORDS // 2):
-        yield set(line[at : at + BLOCK_WORDS])
+def most_in_block(words: list[bytes], wanted: set[bytes], size: int) -> int:
+    """How many different ones of ``wanted`` stand at most within ``size`` of ``words`` in a row."""
+    last: dict[bytes, int] = {}  # the latest place of each word, earliest first
+    most = 0
+    for at, word in enumerate(words):
+        if word in wanted:
+            last.pop(word, None)
+            last[word] = at
+            while last[oldest := next(iter(last))] <= at - size:
+                del last[oldest]
+            most = max(most, len(last))
+    return most
 
 
 def notice_word_frequency(docs: DataFrame, notices: Mapping[str, list[str]] = NOTICES) -> dict[bytes, int]:
@@ -135,10 +159,8 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, list[str]] = NOTICES, s
         best = {label: 1.0 for _, label in places}
         base = ",".join(sorted(best))
         if not index.rare.keys().isdisjoint(words):
-            for line in text.translate(_LINE_BYTES).split(b"\n"):
-                for block in _blocks(line.split()):
-                    for label, held in index.matches(block):
-                        best[label] = max(held, best.get(label, 0.0))
+            for label, held in index.matches_in(words):
+                best[label] = max(held, best.get(label, 0.0))
         starts = [at for at, _ in places]
         return len(words), len(places), min(starts, default=None), max(starts, default=None), base, ",".join(sorted(best)), max(best.values(), default=0.0)
 

@@ -336,6 +336,28 @@ def test_licenses(spark, docs, nothing, texts):
     assert license_scan.scan_licenses(nothing).count() == 0
 
 
+def test_notices_match_over_line_ends_and_at_any_length(spark):
+    long_notice = " ".join(f"term{i}" for i in range(150))
+    texts = [
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files",
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that",
+        "word " * 77 + long_notice.replace(" ", "\n") + " word" * 50,
+        "released\n" + "word " * 70 + "under the MIT license",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = by_id(license_scan.scan_licenses(docs))
+    assert [(found[i].labels, found[i].score) for i in range(4)] == [("mit", 1.0), ("bsd", 1.0), ("", 0.0), ("", 0.0)]
+    assert by_id(license_scan.scan_licenses(docs, {"own": [long_notice]}))[2].labels == "own"
+
+
+def test_fullest_block():
+    rng = random.Random(4)
+    for _ in range(500):
+        text, size = rng.choices("abcdefgh", k=rng.randint(0, 30)), rng.randint(1, 12)
+        expected = max((len(set(text[i : i + size]) & set("abcd")) for i in range(len(text))), default=0)
+        assert license_scan.most_in_block(text, set("abcd"), size) == expected
+
+
 def test_notice_filters_lose_no_match():
     rng = random.Random(2)
     vocabulary = [f"w{i}" for i in range(12)]
