@@ -1,9 +1,10 @@
 """Find e-mail addresses, IP addresses, card and phone numbers, disguised ones too.
 
 Plain identifiers are found in the text as it stands.  Then transducers undo
-common disguises (look-alike letters, spelled digits, "at" and "dot") while
-keeping, for every character they write, the span of the text it came from;
-identifiers in the normalised text are mapped back to those spans.
+common disguises one after the other: look-alike letters, spelled digits, "at"
+and "dot".  Each keeps, for every character it writes, the span of its input
+that the character came from; identifiers in the normalised text are mapped
+back through all of them.
 """
 
 from __future__ import annotations
@@ -11,13 +12,14 @@ from __future__ import annotations
 import re
 import string
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketweave.llm.batches import text_slices
+from basketweave.llm.domain_endings import DOMAIN_ENDINGS
 from basketweave.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -29,28 +31,36 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 #: Letters and digits of other scripts that look like ASCII ones, in pairs.
 LOOKALIKES = dict(zip(
-    "АВЕКМНОРСТХаеорсухіјѕԁһѡΑΒΕΖΗΙΚΜΝΟΡΤΥΧοα",
-    "ABEKMHOPCTXaeopcyxijsdhwABEZHIKMNOPTYXoa",
+    "АВЕКМНОРСТХаеорсухіјѕԁһѡΑΒΕΖΗΙΚΜΝΟΡΤΥΧοαıſİ\u212a",
+    "ABEKMHOPCTXaeopcyxijsdhwABEZHIKMNOPTYXoaisIK",
     strict=True,
 ))
 #: Full-width forms stand 0xFEE0 above their ASCII characters.
 LOOKALIKES |= {chr(c + 0xFEE0): chr(c) for c in range(0x21, 0x7F)}
 DIGIT_WORDS = dict(zip("zero one two three four five six seven eight nine".split(), "0123456789", strict=True))
 
+_LIKE = re.compile(f"[{re.escape(''.join(LOOKALIKES))}]")
+_PLAIN_LETTERS = str.maketrans(LOOKALIKES)
 _DIGIT = "(?:" + "|".join(DIGIT_WORDS) + ")"
+#: A spelled digit, with the gap to the next one; words of a plain address stay.
+SPELLED = re.compile(
+    rf"(?<![\w@])(?:(?P<char>plus)[ ]+(?=[0-9]|{_DIGIT}\b)"
+    rf"|(?P<digit>{_DIGIT})\b(?![\w.%+-]{{0,64}}@)(?:[ -]+(?={_DIGIT}\b(?![\w.%+-]{{0,64}}@)))?)",
+    re.IGNORECASE,
+)
 _DOT = r"(?:[ ]*[(\[{<][ ]*dot[ ]*[)\]}>][ ]*|[ ]+dot[ ]+)"
-#: A bare "at" stands for @ only before a name spelled with "dot" that ends like this.
-_DOMAIN_END = "(?:com|org|net|edu|gov|info|io|co|eu|uk|us|de|fr|es|it|nl|ch|at)"
-DISGUISES = re.compile(
-    rf"(?P<at>[ ]*[(\[{{<][ ]*at[ ]*[)\]}}>][ ]*|(?<=[a-z0-9])[ ]+at[ ]+(?=(?:[a-z0-9-]+{_DOT})+{_DOMAIN_END}\b))"
-    rf"|(?P<dot>(?<=[a-z0-9]){_DOT}(?=[a-z0-9]))"
-    rf"|(?P<digits>\b(?:plus[ ]+)?{_DIGIT}(?:[ -]+{_DIGIT}){{6,}}\b)"
-    rf"|(?P<like>[{re.escape(''.join(LOOKALIKES))}])",
+_ENDING = "(?:xn--[a-z0-9-]+|" + "|".join(sorted(DOMAIN_ENDINGS)) + ")"
+#: "Look at the dot in the middle" names no address, though .in is a domain.
+_SENTENCE = r"(?:the|an?|this|that|each|every)[ ]+dot[ ]+(?:am|as|at|be|by|do|here|in|is|it|like|me|my|no|now|so|to|us|you)\b"
+#: A bare "at" stands for @ only before a name spelled with "dot" that ends in a top-level domain.
+SIGNS = re.compile(
+    rf"(?P<at>[ ]*[(\[{{<][ ]*at[ ]*[)\]}}>][ ]*"
+    rf"|(?<=[a-z0-9_%+-])[ ]+at[ ]+(?!{_SENTENCE})(?=(?:[a-z0-9.-]+{_DOT})+{_ENDING}\b(?![ ]+dot\b)))"
+    rf"|(?<=[a-z0-9]){_DOT}(?=[a-z0-9])",
     re.IGNORECASE,
 )
-#: No text without one of these holds a disguise; bytes are searched in lower case.
-_HINTS = re.compile(rb"dot|at[ ]?[)\]}>]|" + rf"{_DIGIT}[ -]+{_DIGIT}[ -]+{_DIGIT}".encode())
-_LIKE = re.compile(f"[{re.escape(''.join(LOOKALIKES))}]")
+#: No ASCII text without one of these holds a disguise; bytes are searched in lower case.
+_HINTS = re.compile(rb"dot|at[ ]*[)\]}>]|" + rf"{_DIGIT}[ ().-]+(?:[0-9]|{_DIGIT})|[0-9][ ().-]+{_DIGIT}|plus[ ]+[0-9]".encode())
 
 
 def luhn(digits: str) -> bool:
@@ -87,25 +97,51 @@ def identifiers(text: str) -> list[tuple[int, int, str]]:
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
-def undisguise(text: str) -> tuple[str, list[int], list[int]]:
-    """``text`` without disguises, and where each of its characters starts and ends in ``text``."""
-    out, starts, ends, done = [], [], [], 0
-    for m in DISGUISES.finditer(text):
-        out.append(text[done : m.start()])
-        starts += range(done, m.start())
-        ends += range(done + 1, m.start() + 1)
-        if m["digits"]:
-            for word in re.finditer("[a-z]+", m[0], re.IGNORECASE):
-                out.append(DIGIT_WORDS.get(word[0].lower(), "+"))
-                starts.append(m.start() + word.start())
-                ends.append(m.start() + word.end())
-        else:
-            out.append("@" if m["at"] else "." if m["dot"] else LOOKALIKES.get(m[0], m[0]))
-            starts.append(m.start())
-            ends.append(m.end())
-        done = m.end()
-    out.append(text[done:])
-    return "".join(out), [*starts, *range(done, len(text))], [*ends, *range(done + 1, len(text) + 1)]
+class Rewritten:
+    """``text`` with one character in place of each match of ``pattern``, and where each character came from."""
+
+    def __init__(self, text: str, pattern: re.Pattern[str], char: Callable[[re.Match[str]], tuple[str, int]]):
+        """``char`` gives a match's character and the end of the part that it stands for."""
+        out, self.places, self.sources, done, size = [], [], [], 0, 0
+        for m in pattern.finditer(text):
+            written, end = char(m)
+            out += [text[done : m.start()], written]
+            size += m.start() - done
+            self.places.append(size)
+            self.sources.append((m.start(), end, m.end()))
+            size, done = size + 1, m.end()
+        self.text = "".join([*out, text[done:]]) if out else text
+
+    def source(self, at: int) -> tuple[int, int]:
+        """Start and end in the original of the character at ``at``."""
+        k = bisect_right(self.places, at) - 1
+        if k < 0:
+            return at, at + 1
+        start, end, after = self.sources[k]
+        past = at - self.places[k]
+        return (after + past - 1, after + past) if past else (start, end)
+
+
+def _digit(m: re.Match[str]) -> tuple[str, int]:
+    return (DIGIT_WORDS[m["digit"].lower()], m.end("digit")) if m["digit"] else ("+", m.end("char"))
+
+
+def _sign(m: re.Match[str]) -> tuple[str, int]:
+    return "@" if m["at"] else ".", m.end()
+
+
+def undisguised(text: str) -> Iterator[tuple[str, list[Rewritten]]]:
+    """``text`` without disguises, and the rewritings that led there, for each way to read it.
+
+    Spelled digits may be words too, as in the domain ``.one``, so there is a
+    reading with and one without them.
+    """
+    letters = text.translate(_PLAIN_LETTERS) if not text.isascii() else text
+    digits = Rewritten(letters, SPELLED, _digit)
+    for steps in ([], [digits]) if digits.places else ([],):
+        signs = Rewritten(steps[-1].text if steps else letters, SIGNS, _sign)
+        if signs.text != text:
+            yield signs.text, [*steps, signs]
 
 
 def _covered(span: tuple[int, int, str], known: list[tuple[int, int]]) -> bool:
@@ -114,16 +150,31 @@ def _covered(span: tuple[int, int, str], known: list[tuple[int, int]]) -> bool:
     return at >= 0 and span[1] <= known[at][1]
 
 
+def _one_word_more(text: str, start: int, end: int, known: list[tuple[int, int]]) -> bool:
+    """Whether the span is one of ``known`` and a single word of letters before or after it."""
+    at = bisect_right(known, end, key=lambda k: k[1]) - 1
+    if at < 0 or known[at][0] < start:
+        return False
+    more = re.findall(r"\w+", text[start : known[at][0]] + " " + text[known[at][1] : end])
+    return len(more) == 1 and more[0].isalpha()
+
+
 def disguised_identifiers(text: str, plain: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
     """Identifiers of ``text`` that only show without disguises.
 
     One may hold a part that ``plain`` lists already; it is left out only if a
-    plain one of its kind covers it whole.
+    plain one of its kind covers it whole, or if it adds no more than one
+    spelled digit to a complete number ("call +1 988 555 2485. One of us ...").
     """
-    clear, starts, ends = undisguise(text)
-    found = [(starts[a], ends[b - 1], kind) for a, b, kind in identifiers(clear)]
     known = {kind: [s[:2] for s in plain if s[2] == kind] for kind in KINDS}
-    return [s for s in found if not _covered(s, known[s[2]])]
+    found = set()
+    for clear, steps in undisguised(text):
+        for a, b, kind in identifiers(clear):
+            for step in reversed(steps):
+                a, b = step.source(a)[0], step.source(b - 1)[1]
+            if not _covered((a, b, kind), known[kind]) and not (kind in ("card", "phone") and _one_word_more(text, a, b, known[kind])):
+                found.add((a, b, kind))
+    return sorted(found)
 
 
 def personal_spans(raw: bytes) -> tuple[list[tuple[int, int, str]], list[tuple[int, int, str]]]:

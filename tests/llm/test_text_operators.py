@@ -311,6 +311,32 @@ def test_partly_disguised_addresses_are_masked_whole(spark):
     assert masked_texts(spark, texts) == ["to [email] now", "to [email] now", "to [email] dot"]
 
 
+def test_disguises_of_every_kind_are_undone(spark):
+    # made-up identifiers; some letters are Cyrillic or full-width
+    hidden = {
+        "email": [
+            "jane at example dot ca", "jane at example dot com dot au", "jane at example dot jp", "jane at mail dot example dot pl", "jane at example dot one",
+            "jаne at example dot com", "jane at exаmple dоt com", "jane (at) exаmple (dot) museum", "jane ａt example dot org", "jane-four-two at example dot info",
+        ],
+        "phone": ["+1 415 five five five 0199", "plus 1 415 555 01 nine nine", "+1 four one five 555 0199", "plus one fоur one five 555 0199", "+1 415 555 01９９"],
+        "ip": ["one nine two dot one six eight dot zero dot one", "10 dot zero dot 0 dot one", "10.zero.0.1"],
+        "card": ["4111 1111 one one one one 1111", "four one one one 1111 1111 1111"],
+    }
+    cases = [(kind, text) for kind, texts in hidden.items() for text in texts]
+    assert masked_texts(spark, [f"Так: {text}, ok" for _, text in cases]) == [f"Так: [{kind}], ok" for kind, _ in cases]
+
+
+def test_plain_sentences_are_not_masked(spark):
+    # made-up sentences and numbers
+    texts = [
+        "look at the dot in the middle", "she looked at polka dot dresses", "one two three, at noon dot to dot", "nine of 10 one day", "two plus 2 is four",
+        "the one two@ sign", "at one dot",
+    ]
+    assert masked_texts(spark, texts) == texts
+    kept = ["call +1 988 555 2485. One of us answers", "the one two@example.com", "card 4111 1111 1111 1111 one"]
+    assert masked_texts(spark, kept) == ["call [phone]. One of us answers", "the one [email]", "card [card] one"]
+
+
 def test_plain_emails_match_the_pattern():
     rng = random.Random(1)
     pattern = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
