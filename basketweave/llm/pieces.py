@@ -25,12 +25,14 @@ from basketweave.llm.batches import text_slices
 from basketweave.sources.tables import read_table
 
 MODEL = "piece_bpe_32k.model"
-#: Longer pieces (a few runs of marks) are not used.
-PIECE_BYTES = 16
-#: Pieces don't cross these spans: a word with the space before it, in stretches of 16 characters.
-SPAN = re.compile(r" ?[^ \n]{1,16}|[ \n]")
+#: A word with the spaces before it; a model's pieces must not cross from one to the next.
+SPAN = re.compile(r" *[^ \n]+| +|\n")
+#: Longer words are cut further, wherever no piece holds both neighbouring characters.
+LONG_WORD = 16
 #: Scale of a byte, equal for every segmentation, that keeps products of weights within a double.
 _BYTE_SCALE = 1e3
+#: After so many bytes the sums of a long word are scaled back to 1.
+_RESCALE_BYTES = 32
 _SLICE_BYTES = 12 << 20
 _LATTICE_SPANS = 3_000
 
@@ -42,13 +44,13 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _runs(data: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Lengths from 1, each with a number for every run of so many bytes of ``data``.
+def _runs(data: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Lengths from 1 to ``longest``, each with a number for every run of so many bytes of ``data``.
 
     Up to 8 bytes the number is exact; beyond, it hashes all of them.
     """
     out = np.zeros(len(data) + 1, np.uint64)
-    for length in range(1, min(PIECE_BYTES, len(data)) + 1):
+    for length in range(1, min(longest, len(data)) + 1):
         if length > 8:
             out = (out[:-1] ^ (out[:-1] >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + data[length - 1 :]
         else:
@@ -67,6 +69,7 @@ class Vocabulary:
     pieces: list[bytes]
     byte_ids: np.ndarray
     alpha: float = 0.5
+    joined: frozenset[str] = frozenset()  # neighbouring characters of all pieces, in pairs
     tables: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = field(default_factory=dict)
 
     @classmethod
@@ -86,13 +89,16 @@ class Vocabulary:
                 byte_ids[value], pieces[i] = i, bytes([value])
             elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
                 pieces[i] = model.id_to_piece(i).replace("▁", " ").encode()
-        self = cls(pieces, byte_ids, alpha)
+        whole = [pieces[i].decode() for i in ids if not model.is_byte(i)]
+        if crossing := [p for p in whole if len(SPAN.findall(p)) > 1]:
+            raise ValueError(f"pieces cross from one word to the next: {crossing[:5]}")
+        self = cls(pieces, byte_ids, alpha, frozenset(p[k : k + 2] for p in whole for k in range(len(p) - 1)))
         own: dict[int, list[int]] = {}
         for i in ids:
-            if not model.is_byte(i) and 0 < len(pieces[i]) <= PIECE_BYTES and b" " not in pieces[i][1:]:
+            if not model.is_byte(i) and pieces[i]:
                 own.setdefault(len(pieces[i]), []).append(i)
         for length, those in own.items():
-            keys = np.concatenate([dict(_runs(np.frombuffer(pieces[i], np.uint8)))[length] for i in those])
+            keys = np.concatenate([dict(_runs(np.frombuffer(pieces[i], np.uint8), length))[length] for i in those])
             order = np.argsort(keys)
             seen = np.zeros(1 << 18, bool)
             seen[_slot(keys)] = True
@@ -104,6 +110,22 @@ class Vocabulary:
     def byte_weight(self) -> float:
         return (10.0 * len(self.pieces)) ** -self.alpha * _BYTE_SCALE
 
+    @property
+    def longest(self) -> int:
+        """Bytes of the longest piece."""
+        return max(self.tables, default=1)
+
+    def spans(self, text: str) -> list[str]:
+        """``text`` in parts that no piece crosses."""
+        out = []
+        for word in SPAN.findall(text):
+            if len(word) <= LONG_WORD:
+                out.append(word)
+                continue
+            cuts = [k for k in range(1, len(word)) if word[k - 1 : k + 1] not in self.joined]
+            out += [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)], strict=True)]
+        return out
+
     def decode(self, ids: list[int]) -> bytes:
         """The exact bytes that ``ids`` stand for."""
         return b"".join(map(self.pieces.__getitem__, ids))
@@ -120,7 +142,7 @@ class Lattice:
         node = np.arange(len(data)) + np.repeat(np.arange(len(spans)), lengths)  # node before each byte
         left = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(data))  # bytes to the span's end
         froms, tos, ids, weights = [node], [node + 1], [vocabulary.byte_ids[data]], [np.full(len(data), vocabulary.byte_weight)]
-        for length, runs in _runs(data):
+        for length, runs in _runs(data, vocabulary.longest):
             if length not in vocabulary.tables:
                 continue
             keys, own, own_weights, seen = vocabulary.tables[length]
@@ -141,11 +163,19 @@ class Lattice:
         steps = np.searchsorted((end - first[end])[order], np.arange(1, int(lengths.max(initial=0)) + 2))
         total = np.zeros(len(first))
         total[self.starts] = 1.0
-        for a, b in zip(steps[:-1], steps[1:]):
+        share = np.empty(len(end))
+        for done, (a, b) in enumerate(zip(steps[:-1], steps[1:]), 1):
             these = order[a:b]
-            np.add.at(total, end[these], total[start[these]] * weight[these])
+            ways = total[start[these]] * weight[these]
+            np.add.at(total, end[these], ways)
+            share[these] = ways / total[end[these]]
+            if done % _RESCALE_BYTES == 0:
+                # the next pieces start at most a piece's length back
+                last = self.starts[lengths > done] + done
+                scale = total[last]
+                for back in range(min(vocabulary.longest, done + 1)):
+                    total[last - back] /= scale
         # backward: the pieces that end at a node, likeliest first, with their summed shares
-        share = total[start] * weight / total[end]
         order = np.argsort(end - 0.5 * share, kind="stable")
         self.start, self.ids, end, share = start[order], self.ids[order], end[order], share[order]
         summed = np.cumsum(share)
@@ -182,7 +212,7 @@ def encode_texts(vocabulary: Vocabulary, keys: np.ndarray, texts: list[bytes]) -
     index: dict[str, int] = {}
     occurrences, sizes = [], []
     for text in texts:
-        spans = SPAN.findall(text.decode())
+        spans = vocabulary.spans(text.decode())
         occurrences += [index.setdefault(s, len(index)) for s in spans]
         sizes.append(len(spans))
     if not occurrences:

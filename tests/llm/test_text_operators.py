@@ -233,6 +233,38 @@ def test_pieces_are_drawn_by_weight():
         assert got[way] / 40_000 == pytest.approx(weight / sum(exact.values()), abs=0.012)
 
 
+def test_every_piece_can_be_drawn():
+    import numpy as np
+
+    vocabulary = pieces.Vocabulary.load(pieces.model_path())
+    own = {p: i for i, p in enumerate(vocabulary.pieces) if i > 258}
+    for text in [" населения", " университе", " " * 16, "министратив"]:
+        raw = text.encode()
+        lattice = pieces.Lattice(vocabulary, [raw])
+        assert vocabulary.spans(text) == [text] and own[raw] in lattice.ids
+    # a piece may lie anywhere in a long word, also over its 16th character
+    drawn, _ = pieces.encode_texts(vocabulary, np.arange(200), [b"x" * 15 + b"ing" + b"x" * 3000] * 200)
+    assert own[b"ing"] in drawn
+
+
+def test_long_words_are_drawn_by_weight():
+    import numpy as np
+
+    vocabulary = pieces.Vocabulary.load(pieces.model_path())
+    word = b"information" * 12
+    lattice = pieces.Lattice(vocabulary, [word])
+    # exact sums of all ways to reach each byte, in logarithms
+    weights = {p: np.log((i + 1) ** -0.5) for i, p in enumerate(vocabulary.pieces) if i > 258}
+    single = np.log(vocabulary.byte_weight / 1e3)
+    sums = [0.0]
+    for end in range(1, len(word) + 1):
+        ways = [sums[end - 1] + single] + [sums[a] + weights[word[a:end]] for a in range(max(0, end - 30), end) if word[a:end] in weights]
+        sums.append(np.logaddexp.reduce(ways))
+    first = int(lattice.first[len(word)])
+    likeliest = vocabulary.pieces[lattice.ids[first]]
+    assert lattice.limit[first] == pytest.approx(np.exp(sums[len(word) - len(likeliest)] + weights[likeliest] - sums[-1]))
+
+
 def test_fingerprints_and_groups(docs, nothing, texts):
     import xxhash
 
