@@ -248,7 +248,7 @@ def encode_documents(docs: DataFrame, model_path: str, alpha: float = 0.5) -> Da
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in text_slices(batches, size=_SLICE_BYTES):
-            pieces, counts = encode_texts(vocabulary, np.array(ids, np.int64), texts)
+            pieces, counts = encode_texts(vocabulary, np.array([i or 0 for i in ids], np.int64), texts)
             lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(pieces))
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), lists], ["doc_id", "pieces"])
 

@@ -1,12 +1,13 @@
 """Turn raw documents into training text, one stage after the other.
 
 Each stage takes ``(spark, docs, tables_dir)`` and returns the documents that it
-keeps, with all their columns; the last returns their piece ids.
+keeps, with all their columns; the last returns their piece ids.  Every row is
+judged by its own text, also if its ``doc_id`` is null or stands elsewhere too.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketweave.llm.decontamination import contained_items
@@ -18,22 +19,42 @@ from basketweave.session import save_counted
 from basketweave.sources.tables import read_table
 
 
+def row_key() -> Column:
+    """A number for each row, never null; only rows with equal ``doc_id``, ``text`` and ``lang`` share one."""
+    return F.xxhash64("doc_id", "text", "lang")
+
+
+def by_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with the row key as ``doc_id``."""
+    return docs.withColumn("doc_id", row_key())
+
+
+def select_rows(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Rows of ``docs`` with (``left_semi``) or without (``left_anti``) a row key in the column ``doc_id`` of ``keys``."""
+    return docs.withColumn("row_key", row_key()).join(keys.select(F.col("doc_id").alias("row_key")), "row_key", how)
+
+
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    judged = judge_quality(docs, read_table(spark, tables_dir, "labels"))
-    return docs.join(judged.where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", "quality")
+    labelled = docs.select("doc_id", row_key().alias("row_key")).join(labels, "doc_id").select(F.col("row_key").alias("doc_id"), "quality")
+    return select_rows(docs, judge_quality(by_key(docs), labelled).where("kept"), "left_semi").select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
-    groups = near_duplicates(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """One row of each near-duplicate group: that with the smallest id, or any if no row has one."""
+    groups = near_duplicates(by_key(docs)).select(F.col("doc_id").alias("row_key"), "component_id").distinct()
+    first = (
+        docs.select("doc_id", row_key().alias("row_key")).join(groups, "row_key")
+        .groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key")).alias("first"))
+    )
+    return select_rows(docs, first.select(F.col("first.row_key").alias("doc_id")), "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    leaks = contained_items(docs, read_table(spark, tables_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    leaks = contained_items(by_key(docs), read_table(spark, tables_dir, "benchmark")).select("doc_id").distinct()
+    return select_rows(docs, leaks, "left_anti").select(docs.columns)
 
 
 def mask_identifiers(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
