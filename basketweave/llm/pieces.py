@@ -256,15 +256,15 @@ def encode_documents(docs: DataFrame, model_path: str, alpha: float = 0.5) -> Da
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
-    """``doc_id, text``: the exact texts that :func:`encode_documents` cut; a null array gives a null text."""
+    """``doc_id, pieces, text``, with the exact texts that :func:`encode_documents` cut; a null array gives a null text."""
     vocabulary = Vocabulary.load(model_path)
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [None if ids.as_py() is None else vocabulary.decode(ids.as_py()).decode() for ids in batch.column("pieces")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())], ["doc_id", "text"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("pieces"), pa.array(texts, pa.string())], ["doc_id", "pieces", "text"])
 
-    return encoded.select("doc_id", "pieces").mapInArrow(decoded, "doc_id long, text string")
+    return encoded.select("doc_id", "pieces").mapInArrow(decoded, "doc_id long, pieces array<int>, text string")
 
 
 def model_path(folder: str | None = None) -> str:
@@ -273,6 +273,7 @@ def model_path(folder: str | None = None) -> str:
 
 
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A sampled segmentation of every row of ``documents``."""
+    """A sampled segmentation of every row of ``documents``, with a digest of the text that it decodes to."""
     encoded = encode_documents(read_table(spark, tables_dir, "documents"), model_path())
-    return encoded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces")
+    decoded = decode_pieces(encoded, model_path())
+    return decoded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", F.sha2("text", 256).alias("decoded_sha256"))

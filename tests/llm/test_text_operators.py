@@ -210,6 +210,14 @@ def test_pieces_decode_to_the_text(docs, nothing, texts):
     assert pieces.encode_documents(nothing, path).count() == 0
 
 
+def test_document_pieces_decode_to_every_text(spark, docs, texts, scratch):
+    from hashlib import sha256
+
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    found = by_id(pieces.document_pieces(spark, scratch))
+    assert {i: r["decoded_sha256"] for i, r in found.items()} == {i: sha256((t or "").encode()).hexdigest() for i, t in texts.items()}
+
+
 def test_pieces_are_drawn_by_weight():
     import numpy as np
 
