@@ -37,7 +37,7 @@ FILTER_BITS = 1 << 28
 #: Bytes of text worked on together; the arrays take some sixty times as much.
 _BLOCK_BYTES = 2 << 20
 _RUNS_AT_ONCE = 4_000_000
-_PHRASES_AT_ONCE = 400_000
+_PHRASES_AT_ONCE = 1_500_000
 
 # Letters A-Z in lower case, tabs as spaces, and every mark that ends a piece as a full stop.
 _ENDS = b".,;:!?\n\v\f\r"
@@ -248,33 +248,50 @@ def frequent_run_filter(docs: DataFrame, least: int, counters: int = COUNTERS, f
     return marks
 
 
+class Tally:
+    """Exact counts of the phrases that a task has seen, found by their hashes."""
+
+    def __init__(self):
+        self.keys, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int64)  # hashes in order, and where their counts are
+        self.counts = np.zeros(0, np.int64)
+        self.labels: list[tuple[str, bytes, int]] = []
+
+    def add(self, block: Block, length: int, first: np.ndarray, hashes: np.ndarray) -> None:
+        keys, at, n = np.unique(hashes, return_index=True, return_counts=True)
+        where = np.searchsorted(self.keys, keys)
+        known = np.append(self.keys, np.uint64(0))[where] == keys
+        known &= where < len(self.keys)
+        self.counts[self.places[where[known]]] += n[known]
+        words = first[at[~known]].tolist()
+        places = np.arange(len(words)) + len(self.labels)
+        self.labels += [(block.languages[block.part[w]], block.phrase(w, length), length) for w in words]
+        self.counts = np.append(self.counts, n[~known])
+        self.keys, self.places = np.insert(self.keys, where[~known], keys[~known]), np.insert(self.places, where[~known], places)
+
+    def rows(self) -> pa.RecordBatch:
+        languages, phrases, words = zip(*self.labels, strict=True) if self.labels else ((), (), ())
+        columns = [pa.array(languages, pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(words, pa.int32()), pa.array(self.counts)]
+        return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "words", "n"])
+
+
 def count_marked_runs(docs: DataFrame, marks: RunFilter) -> DataFrame:
     """``lang, phrase, words, n`` of every run in the filter, and of all words of a language under ``words`` 0."""
 
-    def rows(counts: Counter) -> pa.RecordBatch:
-        languages, phrases, words = zip(*counts, strict=True) if counts else ((), (), ())
-        columns = [
-            pa.array(languages, pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()),
-            pa.array(words, pa.int32()), pa.array(counts.values(), pa.int64()),
-        ]
-        return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "words", "n"])
-
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[tuple[str, bytes, int]] = Counter()
+        tally, totals = Tally(), Counter()
         for block in _blocks(batches):
             for part, n in enumerate(np.bincount(block.part[block.new], minlength=len(block.languages)).tolist()):
-                counts[block.languages[part], b"", 0] += n
+                totals[block.languages[part]] += n
             for length in range(1, LONGEST + 1):
                 first, hashes = block.runs(length)
                 marked = marks.holds(hashes)
-                first = first[marked]
-                _, at, n = np.unique(hashes[marked], return_index=True, return_counts=True)
-                for word, times in zip(first[at].tolist(), n.tolist(), strict=True):
-                    counts[block.languages[block.part[word]], block.phrase(word, length), length] += times
-            if len(counts) > _PHRASES_AT_ONCE:
-                yield rows(counts)
-                counts.clear()
-        yield rows(counts)
+                tally.add(block, length, first[marked], hashes[marked])
+            if len(tally.labels) > _PHRASES_AT_ONCE:
+                yield tally.rows()
+                tally = Tally()
+        tally.labels += [(lang, b"", 0) for lang in totals]
+        tally.counts = np.append(tally.counts, [*totals.values()]).astype(np.int64)
+        yield tally.rows()
 
     counts = docs.mapInArrow(counted, "lang string, phrase string, words int, n long")
     return counts.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
