@@ -51,6 +51,12 @@ def save_counted(df: DataFrame, name: str = "table") -> tuple[DataFrame, int]:
     return LevelStore().save(df, name)
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller wrote in this run."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 class LevelStore:
     """Keeps the intermediate tables of a multi-step job.
 
@@ -76,11 +82,6 @@ class LevelStore:
         return spark.read.parquet(path), int(observation.get["rows"])
 
     def release(self) -> None:
-        if self._spark is None:
-            return
-        jvm = self._spark.sparkContext._jvm
-        conf = self._spark.sparkContext._jsc.hadoopConfiguration()
         for path in self._paths:
-            hpath = jvm.org.apache.hadoop.fs.Path(path)
-            hpath.getFileSystem(conf).delete(hpath, True)
+            delete_folder(self._spark, path)
         self._paths.clear()
