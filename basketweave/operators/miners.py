@@ -83,7 +83,7 @@ def itemsets_schema(group_fields: Sequence[T.StructField] = ()) -> T.StructType:
     )
 
 
-def _apriori(baskets: DataFrame, th: Thresholds, reshrink: bool, store: LevelStore) -> DataFrame | None:
+def _apriori(baskets: DataFrame, th: Thresholds, reshrink: bool, store: LevelStore, max_size: int | None) -> DataFrame | None:
     g = th.group_cols
     save = store.save
     level1, n1 = save(frequent_items(baskets, th))
@@ -93,8 +93,10 @@ def _apriori(baskets: DataFrame, th: Thresholds, reshrink: bool, store: LevelSto
     work, _ = save(restrict_baskets(baskets, item_universe(level1, g), n1, g, 2))
     previous, n_prev = save(th.apply(pair_counts(work, g)))
     k = 2
-    while n_prev > 0:
+    while n_prev > 0 and (max_size is None or k <= max_size):
         levels.append(previous)
+        if k == max_size:
+            break
         if reshrink:
             work, _ = save(shrink_baskets(work, previous, g, k))
         k += 1
@@ -105,7 +107,7 @@ def _apriori(baskets: DataFrame, th: Thresholds, reshrink: bool, store: LevelSto
     return union_levels(levels, th)
 
 
-def _eclat(baskets: DataFrame, th: Thresholds, store: LevelStore) -> DataFrame | None:
+def _eclat(baskets: DataFrame, th: Thresholds, store: LevelStore, max_size: int | None) -> DataFrame | None:
     g = th.group_cols
     save = store.save
     level1, n1 = save(frequent_items(baskets, th))
@@ -117,8 +119,10 @@ def _eclat(baskets: DataFrame, th: Thresholds, store: LevelStore) -> DataFrame |
     level, n_level = save(th.apply(pair_counts(trimmed, g)))
     vertical, _ = save(pair_tidsets(trimmed, level, n_level, g, _TID))
     k = 2
-    while n_level > 0:
+    while n_level > 0 and (max_size is None or k <= max_size):
         levels.append(level)
+        if k == max_size:
+            break
         k += 1
         candidates, n_cand = save(candidate_prune(candidate_join(level, g, k), level, g, k))
         if n_cand == 0:
@@ -138,8 +142,9 @@ def mine_frequent_itemsets(
     items_col: str = ITEMS,
     group_thresholds: DataFrame | None = None,
     store: LevelStore | None = None,
+    max_size: int | None = None,
 ) -> DataFrame:
-    """All frequent itemsets of ``baskets``, of every size.
+    """All frequent itemsets of ``baskets``, of every size or up to ``max_size`` items.
 
     ``baskets`` needs an array column ``items_col``; it is normalised
     (stripped, distinct, sorted) unless it was before, and empty baskets are
@@ -169,9 +174,9 @@ def mine_frequent_itemsets(
     if th.feasible == 0:
         result = None
     elif algo == "eclat":
-        result = _eclat(prepared, th, store)
+        result = _eclat(prepared, th, store, max_size)
     else:
-        result = _apriori(prepared, th, (algo == "apriori_tid"), store)
+        result = _apriori(prepared, th, (algo == "apriori_tid"), store, max_size)
     out_groups = g if user_groups else []
     if result is None:
         fields = [f for f in prepared.schema.fields if f.name in out_groups]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from basketweave.operators.levels import (
     COUNT,
+    ITEMS,
     ITEMSET,
     item_universe,
     restrict_baskets,
@@ -37,6 +38,17 @@ def item_frequency_rank(frequent_items: DataFrame, group_cols: Sequence[str] = (
     return df.withColumn("rank", (F.row_number().over(order) - 1).cast("int"))
 
 
+def frequency_ordered(baskets: DataFrame, ranks: DataFrame, keep: Sequence[str], min_size: int = 2) -> DataFrame:
+    """Baskets cut down to the items in ``ranks``, in that order: ``keep..., items``.
+
+    ``ranks`` has ``item`` and ``rank``.  Baskets left with fewer than
+    ``min_size`` items are dropped; baskets with the same ``keep`` stay apart.
+    """
+    rows = baskets.withColumn("_basket", F.monotonically_increasing_id()).select("_basket", *keep, F.explode(ITEMS).alias("item"))
+    ranked = rows.join(ranks.select("item", "rank"), "item").groupBy("_basket", *keep).agg(F.array_sort(F.collect_list(F.struct("rank", "item"))).alias("_ranked"))
+    return ranked.where(F.size("_ranked") >= min_size).select(*keep, F.col("_ranked.item").alias(ITEMS))
+
+
 def shrink_baskets(baskets: DataFrame, level: DataFrame, group_cols: Sequence[str], k: int) -> DataFrame:
     """After level ``k``, keep items that occur in a frequent k-itemset and
     drop baskets shorter than ``k + 1``."""

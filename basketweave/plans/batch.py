@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketweave.functions.thresholds import support_threshold, validate_min_confidence, validate_min_support
+from basketweave.operators.condensed import closed_itemsets, top_itemsets
 from basketweave.operators.levels import COUNT, ITEMSET, SUPPORT
 from basketweave.operators.miners import mine_frequent_itemsets
 from basketweave.operators.rules import ANTECEDENT, CONFIDENCE, CONSEQUENT, association_rules
@@ -128,3 +129,14 @@ def top_rules_per_antecedent(
     )
     ranked = single.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= top)
     return ranked.select("item", "rank", CONSEQUENT, CONFIDENCE, COUNT)
+
+
+def closed_frequent_itemsets(spark: SparkSession, tables_dir: str, min_support: float = 0.01) -> DataFrame:
+    """The closed frequent itemsets of the delivered lines; all others and their counts follow from them."""
+    itemsets, _ = save_counted(mine_frequent_itemsets(line_baskets(spark, tables_dir), min_support), "itemsets")
+    return closed_itemsets(itemsets)
+
+
+def most_frequent_itemsets(spark: SparkSession, tables_dir: str, top: int = 50) -> DataFrame:
+    """The most frequent itemsets of two, three, four and five items of the delivered lines."""
+    return top_itemsets(line_baskets(spark, tables_dir, keep=()), top)

@@ -16,7 +16,7 @@ from basketweave.operators.levels import (
     pair_counts,
     restrict_baskets,
 )
-from basketweave.operators.trimming import item_frequency_rank
+from basketweave.operators.trimming import frequency_ordered, item_frequency_rank
 from basketweave.operators.vertical import vertical_tidsets
 from basketweave.plans.common import line_baskets
 from basketweave.session import save_counted
@@ -48,6 +48,17 @@ def item_rank_report(spark: SparkSession, tables_dir: str, min_support: float =
     return ranked.select("item", "rank", COUNT)
 
 
+def frequency_ordered_baskets(spark: SparkSession, tables_dir: str, min_support: float = 0.01) -> DataFrame:
+    """``(line_id, items)``: every basket's frequent items, the most frequent first.
+
+    Any two items stand in the same order in all baskets, so equal beginnings
+    are as long as they can be.  Baskets with fewer than two are left out.
+    """
+    baskets, th = _prepared(spark, tables_dir, min_support, keep=("line_id",))
+    ranks, _ = save_counted(item_frequency_rank(frequent_items(baskets, th), [_G]), "item-ranks")
+    return frequency_ordered(baskets, ranks, ["line_id"])
+
+
 def frequent_pair_report(spark: SparkSession, tables_dir: str, min_support: float = 0.01) -> DataFrame:
     """``(item_a, item_b, support_count, support)`` for frequent pairs, a < b.
 
