@@ -17,6 +17,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -126,10 +127,6 @@ class Vocabulary:
             out += [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)], strict=True)]
         return out
 
-    def decode(self, ids: list[int]) -> bytes:
-        """The exact bytes that ``ids`` stand for."""
-        return b"".join(map(self.pieces.__getitem__, ids))
-
 
 class Lattice:
     """All segmentations of some distinct spans, ready to draw from."""
@@ -257,12 +254,19 @@ def encode_documents(docs: DataFrame, model_path: str, alpha: float = 0.5) -> Da
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     """``doc_id, pieces, text``, with the exact texts that :func:`encode_documents` cut; a null array gives a null text."""
-    vocabulary = Vocabulary.load(model_path)
+    pieces = Vocabulary.load(model_path).pieces
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own_bytes = pa.array(pieces, pa.large_binary())
         for batch in batches:
-            texts = [None if ids.as_py() is None else vocabulary.decode(ids.as_py()).decode() for ids in batch.column("pieces")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("pieces"), pa.array(texts, pa.string())], ["doc_id", "pieces", "text"])
+            rows = batch.column("pieces")
+            # the bytes of all pieces, one after the other, are the texts; only their ends are left to find
+            taken = own_bytes.take(rows.values)
+            _, ends, data = taken.buffers()
+            ends = np.frombuffer(ends, np.int64)[: len(taken) + 1] if len(taken) else np.zeros(1, np.int64)
+            texts = pa.LargeStringArray.from_buffers(len(rows), pa.py_buffer(ends[rows.offsets.to_numpy()]), data)
+            texts = pc.if_else(rows.is_valid(), texts, None).cast(pa.string())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), rows, texts], ["doc_id", "pieces", "text"])
 
     return encoded.select("doc_id", "pieces").mapInArrow(decoded, "doc_id long, pieces array<int>, text string")
 
