@@ -34,6 +34,8 @@ HELD_OUT_ONE_IN = 10
 #: Entries sent to every task; the others are joined.
 FREQUENT_WORDS = 200_000
 FREQUENT_GRAMS = 500_000
+#: Share of all places in the training texts that the grams sent cover, if so many are enough for it.
+COVERED = 0.99
 #: Bytes of text worked on together; counts and codes take some sixty times as much.
 _SLICE_BYTES = 2 << 20
 _COUNTED_AT_ONCE = 600_000
@@ -155,14 +157,20 @@ class ByteTrie:
         return state.select("gram", F.when(F.col("done"), F.col("log_p")).otherwise(F.col("log_p") + rest).alias("log_p"))
 
 
-def most_frequent(table: DataFrame, limit: int) -> pa.Table:
-    """The rows of ``table`` with the largest ``n``, at most ``limit``, cut between two sizes of ``n``."""
+def most_frequent(table: DataFrame, limit: int, covered: float = 1.0) -> pa.Table:
+    """The rows of ``table`` with the largest ``n``, at most ``limit``, cut between two sizes of ``n``.
+
+    Stops once their ``n`` add up to the share ``covered`` of all.
+    """
     size = F.floor(F.log2("n") * 8)
-    taken, least = 0, None
-    for row in sorted(table.groupBy(size.alias("size")).count().collect(), reverse=True):
-        taken += row["count"]
-        if taken > limit:
+    sizes = sorted(table.groupBy(size.alias("size")).agg(F.count(F.lit(1)).alias("rows"), F.sum("n").alias("places")).collect(), reverse=True)
+    wanted = covered * sum(row["places"] for row in sizes)
+    taken, places, least = 0, 0, None
+    for row in sizes:
+        taken += row["rows"]
+        if taken > limit or places >= wanted:
             break
+        places += row["places"]
         least = row["size"]
     return table.where(size >= least if least is not None else F.lit(False)).toArrow()
 
@@ -238,7 +246,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     trie = ByteTrie(counts.where("gram is not null").select("gram", "n"))
     known = trie.known()
     rows, _ = save_counted(
-        _score_rows(docs, most_frequent(words, FREQUENT_WORDS), most_frequent(known, FREQUENT_GRAMS)), "document-scores"
+        _score_rows(docs, most_frequent(words, FREQUENT_WORDS), most_frequent(known, FREQUENT_GRAMS, COVERED)), "document-scores"
     )
     heads = rows.where("n_tokens is not null").select("doc_id", "n_tokens", "n_known", "base_score", "score")
     rare_words = rows.where("word is not null").select("doc_id", "word", "times").join(words, "word", "left").select(
@@ -246,7 +254,9 @@ def score_documents(docs: DataFrame) -> DataFrame:
         (F.col("times") * F.coalesce("log_p", F.log10(F.lit(0.1 / norm)))).alias("base_score"), F.lit(0.0).alias("score"),
     )
     rare_grams = rows.where("gram is not null").select("doc_id", "gram", "times")
-    code = trie.score(rare_grams.select("gram").distinct())
+    # only what the training texts don't hold needs shorter contexts
+    distinct, seen = rare_grams.select("gram").distinct(), known.select("gram", "log_p")
+    code = distinct.join(seen, "gram").unionByName(trie.score(distinct.join(seen, "gram", "left_anti")))
     rare_grams = rare_grams.join(code, "gram").select(
         "doc_id", F.lit(0).alias("n_tokens"), F.lit(0).alias("n_known"), F.lit(0.0).alias("base_score"), (F.col("times") * F.col("log_p")).alias("score")
     )
