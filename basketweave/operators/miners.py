@@ -98,7 +98,7 @@ def _apriori(baskets: DataFrame, th: Thresholds, reshrink: bool, store: LevelSto
         if k == max_size:
             break
         if reshrink:
-            work, _ = save(shrink_baskets(work, previous, g, k))
+            work, _ = save(shrink_baskets(work, previous, g, k, store))
         k += 1
         candidates, n_cand = save(candidate_prune(candidate_join(previous, g, k), previous, g, k))
         if n_cand == 0:

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from basketweave.functions.text import normalize_items
 from basketweave.functions.thresholds import validate_min_confidence
 from basketweave.operators.levels import COUNT, ITEMSET, SUPPORT, maybe_broadcast
-from basketweave.session import save_counted
+from basketweave.session import LevelStore
 
 ANTECEDENT = "antecedent"
 CONSEQUENT = "consequent"
@@ -68,17 +68,20 @@ def rule_splits(itemsets: DataFrame, group_cols: Sequence[str] = ()) -> DataFram
     )
 
 
-def contained_splits(large: DataFrame, itemsets: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
+def contained_splits(
+    large: DataFrame, itemsets: DataFrame, group_cols: Sequence[str] = (), store: LevelStore | None = None
+) -> DataFrame:
     """The splits of ``large`` itemsets whose antecedent is one of ``itemsets``.
 
     An antecedent grows item by item in sorted order and only as long as some
     itemset begins with it, so the work follows the itemsets that exist.
     """
     g = list(group_cols)
+    save = (store or LevelStore()).save
     begins = itemsets.select(
         *g, F.explode(F.transform(F.sequence(F.lit(1), F.size(ITEMSET)), lambda n: F.slice(ITEMSET, 1, n))).alias(ANTECEDENT)
     )
-    begins, n_begins = save_counted(begins.distinct(), "antecedents")
+    begins, n_begins = save(begins.distinct(), "antecedents")
     walk = large.withColumn(ANTECEDENT, F.array().cast("array<string>")).withColumn("_rest", F.col(ITEMSET))
     splits = None
     while True:
@@ -87,7 +90,7 @@ def contained_splits(large: DataFrame, itemsets: DataFrame, group_cols: Sequence
             F.concat(ANTECEDENT, F.array("_item")).alias(ANTECEDENT),
             F.slice("_rest", F.col("_i") + 2, F.size("_rest")).alias("_rest"),
         )
-        walk, n = save_counted(longer.join(maybe_broadcast(begins, n_begins), [*g, ANTECEDENT], "left_semi"), "antecedents")
+        walk, n = save(longer.join(maybe_broadcast(begins, n_begins), [*g, ANTECEDENT], "left_semi"), "antecedents")
         splits = walk if splits is None else splits.unionByName(walk)
         if n == 0:
             break
@@ -131,6 +134,7 @@ def association_rules(
     group_cols: Sequence[str] = (),
     itemset_rows: int | None = None,
     normalize: bool = True,
+    store: LevelStore | None = None,
 ) -> DataFrame:
     """Rules ``(group..., antecedent, consequent, confidence, support_count, support)``.
 
@@ -138,7 +142,7 @@ def association_rules(
     ``support``: mined here or supplied from elsewhere.  With ``normalize``
     each itemset is stripped, de-duplicated and sorted first, and supports
     of repeated itemsets resolve to the largest.  ``min_confidence`` is
-    checked before any work.
+    checked before any work.  ``store`` keeps intermediate tables, if any.
     """
     c = validate_min_confidence(min_confidence)
     g = list(group_cols)
@@ -154,6 +158,6 @@ def association_rules(
     splits = rule_splits(table.where(F.size(ITEMSET) <= ENUMERATED_ITEMS), g)
     large = table.where(F.size(ITEMSET) > ENUMERATED_ITEMS)
     if not large.isEmpty():
-        splits = splits.unionByName(contained_splits(large, table, g))
+        splits = splits.unionByName(contained_splits(large, table, g, store))
     scored = rule_confidence(splits, lookup, itemset_rows, g)
     return scored.where(F.col(CONFIDENCE) >= F.lit(c))

@@ -19,7 +19,7 @@ from basketweave.operators.levels import (
     item_universe,
     restrict_baskets,
 )
-from basketweave.session import save_counted
+from basketweave.session import LevelStore
 
 
 def item_frequency_rank(frequent_items: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
@@ -49,8 +49,10 @@ def frequency_ordered(baskets: DataFrame, ranks: DataFrame, keep: Sequence[str],
     return ranked.where(F.size("_ranked") >= min_size).select(*keep, F.col("_ranked.item").alias(ITEMS))
 
 
-def shrink_baskets(baskets: DataFrame, level: DataFrame, group_cols: Sequence[str], k: int) -> DataFrame:
+def shrink_baskets(
+    baskets: DataFrame, level: DataFrame, group_cols: Sequence[str], k: int, store: LevelStore | None = None
+) -> DataFrame:
     """After level ``k``, keep items that occur in a frequent k-itemset and
     drop baskets shorter than ``k + 1``."""
-    universe, rows = save_counted(item_universe(level, group_cols), "items")
+    universe, rows = (store or LevelStore()).save(item_universe(level, group_cols), "items")
     return restrict_baskets(baskets, universe, rows, group_cols, k + 1)
