@@ -12,6 +12,7 @@ from basketweave.operators.baskets import ITEMS, normalize_baskets
 from basketweave.operators.levels import COUNT, ITEMSET, contained_candidates
 from basketweave.operators.miners import mine_frequent_itemsets
 from basketweave.operators.rules import ANTECEDENT, CONFIDENCE, CONSEQUENT, association_rules
+from basketweave.operators.significance import keep_significant, with_chance
 from basketweave.plans.batch import mine_rules
 from basketweave.plans.common import BASKET_LINES, line_baskets
 from basketweave.session import save_counted
@@ -92,3 +93,26 @@ def concise_rules(spark: SparkSession, tables_dir: str, min_support: float = 0.0
     kept = compared.groupBy(ANTECEDENT, CONSEQUENT, CONFIDENCE, COUNT).agg(F.bool_and(surer).alias("surer")).where("surer")
     lift = F.col(CONFIDENCE) / (F.col("b").cast("double") / F.lit(float(n)))
     return counted(kept, CONSEQUENT, "b").select(ANTECEDENT, CONSEQUENT, CONFIDENCE, lift.alias("lift"), COUNT)
+
+
+def rule_changes(spark: SparkSession, tables_dir: str, since: str = "2026-03-16", min_support: float = 0.01, min_confidence: float = 0.3) -> DataFrame:
+    """Rules of the baskets sold before ``since`` and of those sold from then on, and which were gained, lost or kept.
+
+    Both periods are mined in one pass, each with its own threshold.
+    """
+    lines = read_table(spark, tables_dir, BASKET_LINES)
+    later = (F.regexp_extract("file_name", "d=([0-9-]+)", 1) >= since).alias("later")
+    baskets = normalize_baskets(lines.select(later, parse_basket(F.col("value")).alias(ITEMS)), keep=["later"])
+    rules, _ = save_counted(mine_rules(baskets, min_support, min_confidence, group_cols=["later"]), "rules")
+    by_period = rules.groupBy(ANTECEDENT, CONSEQUENT).agg(
+        F.max(F.when(~F.col("later"), F.col(CONFIDENCE))).alias("earlier_confidence"), F.max(F.when(F.col("later"), F.col(CONFIDENCE))).alias("later_confidence")
+    )
+    change = F.when(F.col("later_confidence").isNull(), "lost").when(F.col("earlier_confidence").isNull(), "gained").otherwise("kept")
+    return by_period.select(ANTECEDENT, CONSEQUENT, change.alias("change"), "earlier_confidence", "later_confidence")
+
+
+def significant_rules(spark: SparkSession, tables_dir: str, min_support: float = 0.01, false_share: float = 0.05) -> DataFrame:
+    """Rules that chance doesn't explain, with a bounded share of false ones (see ``operators.significance``)."""
+    baskets, n = save_counted(line_baskets(spark, tables_dir, keep=()), "baskets")
+    rules, _ = save_counted(mine_rules(baskets, min_support, 0.0), "rules")
+    return keep_significant(with_chance(rules, n), false_share).select(ANTECEDENT, CONSEQUENT, CONFIDENCE, COUNT, "log10_p")
