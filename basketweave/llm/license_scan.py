@@ -1,8 +1,8 @@
 """Find licence notices by phrases and by set similarity to known notices.
 
-A block of words in a row, over any line ends, matches a notice if it holds at
-least 90% of the notice's distinct words.  Every block of a text counts, at
-whatever word it starts.  The join is exact: the notices' words are ordered by how many
+A block of words in a row, over any line ends, matches a notice if it is at most
+a quarter longer than the notice and holds at least 90% of its distinct words.
+Every block of a text counts, at whatever word it starts, and is reported.  The join is exact: the notices' words are ordered by how many
 documents hold them, rarest first, so a matching block must hold one of a
 notice's first few words (prefix filter), must be long enough (length filter),
 and after the rarest shared word must still be able to reach the threshold
@@ -24,8 +24,8 @@ from basketweave.llm.batches import text_slices
 from basketweave.sources.tables import read_table
 
 MIN_CONTAINMENT = 0.9
-#: Words of a block; twice the longest notice if that is more.
-BLOCK_WORDS = 64
+#: Words of a block for each word of the notice; words scattered further apart are no notice.
+BLOCK_LENGTH = 1.25
 
 PHRASES = {b"cc by": "cc-by", b"general public license": "gpl", b"all rights reserved": "reserved"}
 
@@ -64,9 +64,10 @@ def phrase_places(words: list[bytes]) -> list[tuple[int, str]]:
     """Word index and label of every place where a phrase stands."""
     joined, found = b" " + b" ".join(words) + b" ", []
     for phrase, label in PHRASES.items():
-        at = joined.find(b" " + phrase + b" ")
+        at, word, counted = joined.find(b" " + phrase + b" "), 0, 0
         while at >= 0:
-            found.append((joined.count(b" ", 0, at), label))
+            word, counted = word + joined.count(b" ", counted, at), at
+            found.append((word, label))
             at = joined.find(b" " + phrase + b" ", at + 1)
     return found
 
@@ -75,8 +76,7 @@ class NoticeIndex:
     """Notices by their rarest words."""
 
     def __init__(self, notices: Mapping[str, list[str]], frequency: Mapping[bytes, int], share: float = MIN_CONTAINMENT):
-        self.notices, self.rare = [], defaultdict(list)
-        self.block_words = max([BLOCK_WORDS, *(2 * len(t.split()) for texts in notices.values() for t in texts)])
+        self.notices, self.block_words, self.rare = [], [], defaultdict(list)
         for label, texts in notices.items():
             for text in texts:
                 ordered = sorted(set(text.encode().split()), key=lambda w: (frequency.get(w, 0), w))
@@ -84,6 +84,7 @@ class NoticeIndex:
                 for position, word in enumerate(ordered[: len(ordered) - least + 1]):
                     self.rare[word].append((len(self.notices), position))
                 self.notices.append((label, ordered, least))
+                self.block_words.append(math.ceil(BLOCK_LENGTH * len(text.split())))
 
     def _held(self, block: set[bytes]) -> Iterator[tuple[int, int]]:
         """Every notice that ``block`` matches, and how many of its words it holds."""
@@ -103,27 +104,34 @@ class NoticeIndex:
         for notice, held in self._held(block):
             yield self.notices[notice][0], held / len(self.notices[notice][1])
 
-    def matches_in(self, words: list[bytes]) -> Iterator[tuple[str, float]]:
-        """Label and highest containment of every notice that a block of ``words`` matches."""
+    def matches_in(self, words: list[bytes]) -> Iterator[tuple[str, int, int, float]]:
+        """Label, start, end and containment of every block of ``words`` that matches a notice."""
         for notice, _ in self._held(set(words)):
             label, ordered, least = self.notices[notice]
-            held = most_in_block(words, set(ordered), self.block_words)
-            if held >= least:
-                yield label, held / len(ordered)
+            for start, end, held in matching_blocks(words, set(ordered), self.block_words[notice], least):
+                yield label, start, end, held / len(ordered)
+
 
+def matching_blocks(words: list[bytes], wanted: set[bytes], size: int, least: int) -> list[tuple[int, int, int]]:
+    """``start, end, held`` of the blocks of up to ``size`` words that hold ``least`` different ones of ``wanted``.
 
-def most_in_block(words: list[bytes], wanted: set[bytes], size: int) -> int:
-    """How many different ones of ``wanted`` stand at most within ``size`` of ``words`` in a row."""
+    Blocks are as short as their words allow; overlapping ones are joined, and
+    ``held`` is the most that one of them holds.
+    """
     last: dict[bytes, int] = {}  # the latest place of each word, earliest first
-    most = 0
+    blocks: list[tuple[int, int, int]] = []
     for at, word in enumerate(words):
         if word in wanted:
             last.pop(word, None)
             last[word] = at
-            while last[oldest := next(iter(last))] <= at - size:
+            while (start := last[oldest := next(iter(last))]) <= at - size:
                 del last[oldest]
-            most = max(most, len(last))
-    return most
+            held = len(last)
+            if held >= least:
+                while blocks and start < blocks[-1][1]:
+                    start, held = min(start, blocks[-1][0]), max(held, blocks.pop()[2])
+                blocks.append((start, at + 1, held))
+    return blocks
 
 
 def notice_word_frequency(docs: DataFrame, notices: Mapping[str, list[str]] = NOTICES) -> dict[bytes, int]:
@@ -146,28 +154,35 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, list[str]] = NOTICES, s
 
     ``n_words``, ``n_base`` (places of phrases), ``first_word`` and
     ``last_word`` (smallest and largest word index of a place, or null),
-    ``base_labels`` and ``labels`` (with those of matching notices), and
-    ``score`` (the highest containment found, 1 for a phrase, 0 for nothing).
+    ``base_labels`` and ``labels`` (with those of matching notices), ``score``
+    (the highest containment found, 1 for a phrase, 0 for nothing), and
+    ``blocks`` (every block that matches a notice, as ``label:start:end`` in
+    words, joined by commas).
     Null and empty texts have no words.  Repeated rows are treated alike.
     """
     frequency = notice_word_frequency(docs, notices)
-    schema = "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double"
+    schema = "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double, blocks string"
 
     def scan(index: NoticeIndex, text: bytes) -> tuple:
         words = text.translate(_WORD_BYTES).split()
         places = phrase_places(words)
         best = {label: 1.0 for _, label in places}
         base = ",".join(sorted(best))
+        blocks = set()
         if not index.rare.keys().isdisjoint(words):
-            for label, held in index.matches_in(words):
+            for label, start, end, held in index.matches_in(words):
                 best[label] = max(held, best.get(label, 0.0))
+                blocks.add((start, end, label))
         starts = [at for at, _ in places]
-        return len(words), len(places), min(starts, default=None), max(starts, default=None), base, ",".join(sorted(best)), max(best.values(), default=0.0)
+        return (
+            len(words), len(places), min(starts, default=None), max(starts, default=None), base, ",".join(sorted(best)),
+            max(best.values(), default=0.0), ",".join(f"{label}:{start}:{end}" for start, end, label in sorted(blocks)),
+        )
 
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = NoticeIndex(notices, frequency, share)
-        types = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.float64()]
-        names = ["doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"]
+        types = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.float64(), pa.string()]
+        names = ["doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score", "blocks"]
         for ids, texts in text_slices(batches):
             columns = zip(*(scan(index, t) for t in texts), strict=True)
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), *(pa.array(c, t) for c, t in zip(columns, types, strict=True))], names)

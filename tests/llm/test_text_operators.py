@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -397,6 +398,7 @@ def test_licenses(spark, docs, nothing, texts):
     assert (found[100].n_base, found[100].labels, found[100].first_word) == (0, "mit", None)
     assert (found[101].n_base, found[101].first_word, found[101].last_word, found[101].base_labels) == (4, 0, 7, "cc-by,gpl,reserved")
     assert found[102].labels == "gpl" and found[102].score == 1.0
+    assert (found[100].blocks, found[102].blocks, found[103].labels) == ("mit:2:7", "gpl:0:10", "")
     for i, t in texts.items():
         assert found[i].n_words == len(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(t)))
     assert license_scan.scan_licenses(nothing).count() == 0
@@ -416,12 +418,45 @@ def test_notices_match_over_line_ends_and_at_any_length(spark):
     assert by_id(license_scan.scan_licenses(docs, {"own": [long_notice]}))[2].labels == "own"
 
 
-def test_fullest_block():
+def test_matching_blocks():
     rng = random.Random(4)
     for _ in range(500):
-        text, size = rng.choices("abcdefgh", k=rng.randint(0, 30)), rng.randint(1, 12)
-        expected = max((len(set(text[i : i + size]) & set("abcd")) for i in range(len(text))), default=0)
-        assert license_scan.most_in_block(text, set("abcd"), size) == expected
+        text, size, least = rng.choices("abcdefgh", k=rng.randint(0, 30)), rng.randint(1, 12), rng.randint(1, 4)
+        fullest = max((len(set(text[i : i + size]) & set("abcd")) for i in range(len(text))), default=0)
+        found = license_scan.matching_blocks(text, set("abcd"), size, least)
+        assert max((held for *_, held in found), default=0) == (fullest if fullest >= least else 0)
+        covered = set()
+        for end in range(1, len(text) + 1):
+            block = range(max(0, end - size), end)
+            held = {text[i]: i for i in block if text[i] in "abcd"}
+            if text[end - 1] in "abcd" and len(held) >= least:
+                covered |= set(range(min(held.values()), end))
+        assert {i for start, end, _ in found for i in range(start, end)} == covered
+        assert all(a[1] <= b[0] for a, b in zip(found, found[1:]))
+
+
+def test_scattered_words_are_no_notice(spark):
+    # made-up sentence with all words of a notice
+    text = "this data was released last year by the office under a new rule mit students need a driving license"
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert by_id(license_scan.scan_licenses(docs))[1].labels == ""
+
+
+def test_very_long_runs_take_linear_time():
+    # quadratic search would take hours on these
+    start = time.monotonic()
+    assert len(license_scan.phrase_places([b"cc", b"by"] * 300_000)) == 300_000
+    for text in ("1" * 1_000_000, "1." * 500_000, " " * 1_000_000 + "dot", "a at " * 200_000, "one " * 200_000, "a@" * 500_000):
+        personal_data.personal_spans(text.encode())
+    assert time.monotonic() - start < 60
+
+
+def test_addresses_of_numbers_match_the_pattern():
+    rng, pattern = random.Random(8), re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+    for _ in range(2000):
+        text = "".join(rng.choices("0123.. ", k=rng.randint(1, 40)))
+        expected = [m.span() for m in pattern.finditer(text) if all(int(p) <= 255 for p in m[0].split("."))]
+        assert [s[:2] for s in personal_data.identifiers(text) if s[2] == "ip"] == expected
 
 
 def test_notice_filters_lose_no_match():
