@@ -25,7 +25,8 @@ from basketweave.sources.tables import read_table
 KINDS = ("email", "ip", "card", "phone")
 NAME = frozenset(string.ascii_letters + string.digits + "._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# a match that starts within a run of digits could start before it, so only the run's start is tried
+IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
@@ -48,13 +49,13 @@ SPELLED = re.compile(
     rf"|(?P<digit>{_DIGIT})\b(?![\w.%+-]{{0,64}}@)(?:[ -]+(?={_DIGIT}\b(?![\w.%+-]{{0,64}}@)))?)",
     re.IGNORECASE,
 )
-_DOT = r"(?:[ ]*[(\[{<][ ]*dot[ ]*[)\]}>][ ]*|[ ]+dot[ ]+)"
+_DOT = r"(?:[ ]*+[(\[{<][ ]*dot[ ]*[)\]}>][ ]*|[ ]+dot[ ]+)"
 _ENDING = "(?:xn--[a-z0-9-]+|" + "|".join(sorted(DOMAIN_ENDINGS)) + ")"
 #: "Look at the dot in the middle" names no address, though .in is a domain.
 _SENTENCE = r"(?:the|an?|this|that|each|every)[ ]+dot[ ]+(?:am|as|at|be|by|do|here|in|is|it|like|me|my|no|now|so|to|us|you)\b"
 #: A bare "at" stands for @ only before a name spelled with "dot" that ends in a top-level domain.
 SIGNS = re.compile(
-    rf"(?P<at>[ ]*[(\[{{<][ ]*at[ ]*[)\]}}>][ ]*"
+    rf"(?P<at>(?<! )[ ]*+[(\[{{<][ ]*at[ ]*[)\]}}>][ ]*"
     rf"|(?<=[a-z0-9_%+-])[ ]+at[ ]+(?!{_SENTENCE})(?=(?:[a-z0-9.-]+{_DOT})+{_ENDING}\b(?![ ]+dot\b)))"
     rf"|(?<=[a-z0-9]){_DOT}(?=[a-z0-9])",
     re.IGNORECASE,
