@@ -11,7 +11,7 @@ stated confidence.  Among the admitted cutoffs the strictest is used.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,37 +31,44 @@ CUTOFFS = {
 MAX_FALSE_REJECTION = 0.05
 ERROR_PROBABILITY = 0.05
 
-_INDEX_BITS = 26
+#: Enough for every position in an array; the hash keeps the other 33 bits.
+_INDEX_BITS = 31
+
+
+def _window_hash(*window: Column) -> Column:
+    return F.xxhash64(*window)
+
+
+def _with_equal_neighbour(ordered: Column, same: Callable[[Column, Column], Column]) -> Column:
+    """Elements of a sorted array that are the ``same`` as the one before or after."""
+    return bind(
+        ordered,
+        lambda s: F.filter(s, lambda x, i: F.coalesce(same(x, F.get(s, i + 1)), F.lit(False)) | F.coalesce((i > 0) & same(x, F.get(s, i - 1)), F.lit(False))),
+    )
 
 
 def _repeated_words(tokens: Column) -> Column:
     """Words that lie in a three-word window found at least twice in ``tokens``.
 
-    Windows are sorted as longs of a hash with the start in the low bits; equal
-    neighbours are compared word by word, so a hash collision counts nothing.
+    Windows are first sorted as longs of a hash with the start in the low bits.
+    Those that share their hash are sorted again by their words, so a hash
+    collision neither adds nor hides a repeat.
     """
     low = (1 << _INDEX_BITS) - 1
 
+    def window(w: Column, i: Column) -> list[Column]:
+        return [F.get(w, i), F.get(w, i + 1), F.get(w, i + 2)]
+
     def starts(w: Column) -> Column:
         keys = F.transform(
             F.sequence(F.lit(0), F.size(w) - 3),
-            lambda i: F.shiftleft(F.xxhash64(F.get(w, i), F.get(w, i + 1), F.get(w, i + 2)), _INDEX_BITS).bitwiseOR(i.cast("long")),
-        )
-
-        def same(x: Column, y: Column) -> Column:
-            def at(v: Column, k: int) -> Column:
-                return F.get(w, v.bitwiseAND(F.lit(low)).cast("int") + k)
-
-            return (
-                (F.shiftright(x, _INDEX_BITS) == F.shiftright(y, _INDEX_BITS))
-                & (at(x, 0) == at(y, 0)) & (at(x, 1) == at(y, 1)) & (at(x, 2) == at(y, 2))
-            )
-
-        twice = bind(
-            F.sort_array(keys),
-            lambda s: F.filter(s, lambda x, i: F.coalesce(same(x, F.get(s, i + 1)), F.lit(False)) | F.coalesce((i > 0) & same(x, F.get(s, i - 1)), F.lit(False))),
+            lambda i: F.shiftleft(_window_hash(*window(w, i)), _INDEX_BITS).bitwiseOR(i.cast("long")),
         )
-        return F.sort_array(F.transform(twice, lambda x: x.bitwiseAND(F.lit(low)).cast("int")))
+        alike = _with_equal_neighbour(F.sort_array(keys), lambda x, y: F.shiftright(x, _INDEX_BITS) == F.shiftright(y, _INDEX_BITS))
+        at = F.transform(alike, lambda x: x.bitwiseAND(F.lit(low)).cast("int"))
+        spelled = F.transform(at, lambda i: F.struct(F.struct(*window(w, i)).alias("words"), i.alias("at")))
+        twice = _with_equal_neighbour(F.sort_array(spelled), lambda x, y: x["words"] == y["words"])
+        return F.sort_array(F.transform(twice, lambda x: x["at"]))
 
     covered = bind(
         starts(tokens),

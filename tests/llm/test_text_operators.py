@@ -73,6 +73,30 @@ def test_quality_counts(spark, docs, nothing, texts):
     assert quality_rules.judge_quality(nothing, labels).count() == 0
 
 
+def test_hash_collisions_hide_no_repeat(spark, docs, monkeypatch):
+    from pyspark.sql import functions as F
+
+    def counts():
+        return {r.doc_id: r.n_repeat_words for r in quality_rules.measure_documents(docs).collect()}
+
+    expected = counts()
+    monkeypatch.setattr(quality_rules, "_window_hash", lambda *window: F.length(window[0]).cast("long"))
+    assert any(expected.values()) and counts() == expected
+
+
+def test_proven_cutoffs_reject(spark):
+    # made-up documents: sixty different words each, poor ones with a mark on every word
+    def text(i: int, mark: str) -> str:
+        return " ".join(f"w{i}x{k}{mark}" for k in range(60))
+
+    rows = [(i, text(i, "!" if i % 5 == 0 else ""), "en") for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, int(i % 5 > 0)) for i in range(4000)], "doc_id long, quality int")
+    judged = quality_rules.judge_quality(docs, labels).select("doc_id", "base_failed", "kept").collect()
+    assert not any(r.base_failed for r in judged)
+    assert {r.doc_id for r in judged if not r.kept} == set(range(0, 4000, 5))
+
+
 def test_cutoffs_are_proven_for_each_stratum(spark):
     # made-up labels: good texts have a twentieth of a mark for each word, poor ones one mark
     def row(i: int, stratum: str, good: bool):
