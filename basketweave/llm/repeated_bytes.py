@@ -3,8 +3,8 @@
 A byte goes if it lies in a 100-byte string that also starts earlier: in a
 document with a smaller id, or earlier in the same one.
 
-The search sorts suffixes outside memory, but only sampled ones; the rest is
-induced.  The sampled positions are local minima: of every 100-byte window, the
+The search sorts hashes of sampled segments outside memory, not whole suffixes.
+The sampled positions are local minima: of every 100-byte window, the
 position of its smallest 32-byte gram.  Equal windows have equal smallest
 grams, so windows fall into segments that share one sampled position.  Spark's
 spilling sort brings equal segments together, ordered by document and start;
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketweave.llm.batches import text_slices
+from basketweave.llm.text import broadcast_small
 from basketweave.session import save_counted
 from basketweave.sources.tables import read_table
 
@@ -179,14 +180,34 @@ def _covered(size: int, spans: list[dict]) -> list[tuple[int, int]]:
     return [(a, b) for a, b in runs]
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``doc_id, text`` and a ``key`` that orders documents as their ids do and is never null.
+
+    The id itself serves if every row has its own.  Otherwise each different
+    text of an id gets a number, those without an id last.
+    """
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    if docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+        return docs.withColumn("key", F.col("doc_id"))
+    hashed = docs.withColumn("hash", F.xxhash64("text"))
+    ordered = hashed.select("doc_id", "hash").distinct().orderBy(F.asc_nulls_last("doc_id"), "hash")
+    # written out, so that a lost executor can't renumber them
+    keys, n = save_counted(ordered.select(F.col("doc_id").alias("id"), F.col("hash").alias("of"), F.monotonically_increasing_id().alias("key")), "document-keys")
+    matched = hashed.join(broadcast_small(keys, n), F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("hash") == F.col("of")))
+    return save_counted(matched.select("doc_id", "text", "key"), "numbered-documents")[0]
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept`` (the bytes left) of every row.
 
     Strings are judged on the input, not on what is left.  A null text counts
-    as empty; texts under 100 bytes lose nothing.  Rows with the same
-    ``doc_id`` count as one document and are not compared with each other.
+    as empty; texts under 100 bytes lose nothing.  Rows with equal ``doc_id``
+    and text count as one document and are not compared with each other.
+    Different texts of one id are documents of their own, in a fixed order;
+    rows without an id come after all others.
     """
-    spans = repeated_windows(docs).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
+    docs = _numbered(docs)
+    spans = repeated_windows(docs.select(F.col("key").alias("doc_id"), "text")).withColumnRenamed("doc_id", "key").groupBy("key").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -200,7 +221,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             if rows:
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    joined = docs.select(F.col("doc_id").cast("long"), "text").join(spans, "doc_id", "left").select("doc_id", "text", "spans")
+    joined = docs.join(spans, "key", "left").select("doc_id", "text", "spans")
     return joined.mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 

@@ -142,6 +142,20 @@ def test_repeated_rows_are_one_document(docs, texts):
     assert once == twice
 
 
+def test_repeats_of_rows_with_missing_or_shared_ids(spark):
+    # made-up texts of random letters
+    rng = random.Random(9)
+    a, b, c = ("".join(rng.choices("abcdefgh ", k=300)) for _ in range(3))
+    rows = [(None, a), (None, b + a), (1, a), (1, c), (1, "short"), (2, c + "tail"), (2, None), (3, b)]
+    found = repeated_bytes.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    left = Counter((r.doc_id, r.n_bytes, r.n_removed, bytes(r.kept)) for r in found)
+    assert left == Counter([
+        (None, 300, 300, b""), (None, 600, 600, b""),
+        (1, 300, 0, a.encode()), (1, 300, 0, c.encode()), (1, 5, 0, b"short"),
+        (2, 304, 300, b"tail"), (2, 0, 0, b""), (3, 300, 0, b.encode()),
+    ])
+
+
 def test_repeats_over_small_batches(spark, docs):
     size = "spark.sql.execution.arrow.maxRecordsPerBatch"
     whole, before = by_id(repeated_bytes.remove_repeats(docs)), spark.conf.get(size)
