@@ -226,15 +226,19 @@ def test_rare_entries_are_joined(docs, monkeypatch):
 
 
 def test_benchmark_items(spark, docs, nothing, texts):
-    items = [(1, " ".join(words(texts[30])[5:30]).upper()), (2, "not in any text at all here"), (3, "two words"), (4, None), (5, " ".join(words(texts[3])[:40]))]
+    items = [(1, re.sub("[a-z]", lambda m: m[0].upper(), " ".join(words(texts[30])[5:30]))), (2, "not in any text at all here"), (3, "two words"), (4, None), (5, " ".join(words(texts[3])[:40])), (6, " ".join(words(texts[41])[100:103])), (7, "Line A line"), (8, "the"), (9, "")]
     table = spark.createDataFrame(items, "item_id long, text string")
 
-    def shingles(t):
+    def shingles(t, k):
         w = words(lower(t))
-        return {tuple(w[i : i + 5]) for i in range(len(w) - 4)}
+        return {tuple(w[i : i + k]) for i in range(len(w) - k + 1)}
 
-    expected = {(i, j) for i, t in texts.items() for j, q in items if (s := shingles(q)) and len(s & shingles(t)) >= 0.8 * len(s)}
-    assert expected
+    def contains(t, q):
+        k = min(5, len(words(q)))
+        return k >= 3 and len(shingles(q, k) & shingles(t, k)) >= 0.8 * len(shingles(q, k))
+
+    expected = {(i, j) for i, t in texts.items() for j, q in items if contains(t, q)}
+    assert {j for _, j in expected} == {1, 5, 6, 7}
     assert {(r.doc_id, r.item_id) for r in decontamination.contained_items(docs.union(docs), table).collect()} == expected
     assert decontamination.contained_items(nothing, table).count() == 0
     assert decontamination.contained_items(docs, table.limit(0)).count() == 0
