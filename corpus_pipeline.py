@@ -15,7 +15,7 @@ from basketweave.llm.personal_data import mask_personal_data
 from basketweave.llm.pieces import encode_documents, model_path
 from basketweave.llm.quality_rules import judge_quality
 from basketweave.llm.simhash import near_duplicates
-from basketweave.session import save_counted
+from basketweave.session import LevelStore
 from basketweave.sources.tables import read_table
 
 
@@ -29,16 +29,21 @@ def by_key(docs: DataFrame) -> DataFrame:
     return docs.withColumn("doc_id", row_key())
 
 
+def keyed_rows(docs: DataFrame) -> DataFrame:
+    """``key`` and ``row``, which holds all columns of ``docs`` whatever their names."""
+    return docs.select(row_key().alias("key"), F.struct("*").alias("row"))
+
+
 def select_rows(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """Rows of ``docs`` with (``left_semi``) or without (``left_anti``) a row key in the column ``doc_id`` of ``keys``."""
-    return docs.withColumn("row_key", row_key()).join(keys.select(F.col("doc_id").alias("row_key")), "row_key", how)
+    return keyed_rows(docs).join(keys.select(F.col("doc_id").alias("key")), "key", how).select("row.*")
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "quality")
     labelled = docs.select("doc_id", row_key().alias("row_key")).join(labels, "doc_id").select(F.col("row_key").alias("doc_id"), "quality")
-    return select_rows(docs, judge_quality(by_key(docs), labelled).where("kept"), "left_semi").select(docs.columns)
+    return select_rows(docs, judge_quality(by_key(docs), labelled).where("kept"), "left_semi")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -48,13 +53,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
         docs.select("doc_id", row_key().alias("row_key")).join(groups, "row_key")
         .groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key")).alias("first"))
     )
-    return select_rows(docs, first.select(F.col("first.row_key").alias("doc_id")), "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
+    return keyed_rows(docs).join(first.select(F.col("first.row_key").alias("key")), "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that contain no benchmark item."""
     leaks = contained_items(by_key(docs), read_table(spark, tables_dir, "benchmark")).select("doc_id").distinct()
-    return select_rows(docs, leaks, "left_anti").select(docs.columns)
+    return select_rows(docs, leaks, "left_anti")
 
 
 def mask_identifiers(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -77,8 +82,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``; each stage's result is written and read again."""
-    docs = read_table(spark, tables_dir, "documents")
+    """Apply all stages to ``documents``; each stage's result is written and read again, then its input is deleted."""
+    docs, before = read_table(spark, tables_dir, "documents"), LevelStore()
     for name, stage in STAGES:
-        docs, _ = save_counted(stage(spark, docs, tables_dir), name.replace(" ", "-"))
+        written = LevelStore()
+        docs, _ = written.save(stage(spark, docs, tables_dir), name.replace(" ", "-"))
+        before.release()
+        before = written
     return docs
