@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from basketweave.functions.text import parse_basket, strip_unicode
 from basketweave.operators.baskets import ITEMS, normalize_baskets
+from basketweave.operators.groups import linked_groups
 from basketweave.operators.levels import COUNT, ITEMSET, contained_candidates
 from basketweave.operators.miners import mine_frequent_itemsets
 from basketweave.operators.rules import ANTECEDENT, CONFIDENCE, CONSEQUENT, association_rules
@@ -116,3 +117,13 @@ def significant_rules(spark: SparkSession, tables_dir: str, min_support: float =
     baskets, n = save_counted(line_baskets(spark, tables_dir, keep=()), "baskets")
     rules, _ = save_counted(mine_rules(baskets, min_support, 0.0), "rules")
     return keep_significant(with_chance(rules, n), false_share).select(ANTECEDENT, CONSEQUENT, CONFIDENCE, COUNT, "log10_p")
+
+
+def product_groups(spark: SparkSession, tables_dir: str, min_support: float = 0.005, min_confidence: float = 0.5) -> DataFrame:
+    """Items that sell together, directly or over other items, by group.
+
+    Two items are linked by a rule from one to the other; only pairs are mined for it.
+    """
+    pairs, rows = save_counted(mine_frequent_itemsets(line_baskets(spark, tables_dir), min_support, max_size=2), "pairs")
+    rules = association_rules(pairs, min_confidence, itemset_rows=rows, normalize=False)
+    return linked_groups(rules.select(F.element_at(ANTECEDENT, 1).alias("a"), F.element_at(CONSEQUENT, 1).alias("b")))

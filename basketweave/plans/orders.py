@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketweave.functions.text import strip_unicode
-from basketweave.operators.levels import COUNT, SUPPORT
+from basketweave.operators.levels import COUNT, ITEMSET, SUPPORT
 from basketweave.operators.sequences import frequent_sequences
+from basketweave.operators.worth import valuable_itemsets
 from basketweave.session import save_counted, scratch_path
 from basketweave.sources.tables import read_table
 
@@ -116,3 +117,18 @@ def brand_affinity_by_market(spark: SparkSession, tables_dir: str) -> DataFrame:
     pairs = totals.where("brand_b is not null").join(orders_of, group).join(first, [*group, "brand_a"]).join(second, [*group, "brand_b"])
     lift = F.col("n").cast("double") * F.col("orders") / (F.col("n_a").cast("double") * F.col("n_b"))
     return pairs.select(*group, "brand_a", "brand_b", F.col("n").alias(COUNT), (F.col("n") / F.col("orders")).alias(SUPPORT), lift.alias("lift"))
+
+
+def revenue_itemsets(spark: SparkSession, tables_dir: str, share: float = 0.0025) -> DataFrame:
+    """Brand combinations that bring in at least ``share`` of all revenue together, however often they are ordered.
+
+    A missing price or discount counts as zero; lines without a brand are left out.
+    """
+    def amount(name: str) -> Column:
+        return F.coalesce(F.nanvl(F.col(name).cast("double"), F.lit(0.0)), F.lit(0.0))
+
+    parts = read_table(spark, tables_dir, "part").select(F.col("p_partkey").alias("part"), strip_unicode(F.col("p_brand")).alias("item"))
+    revenue = amount("l_extendedprice") * (1 - amount("l_discount"))
+    lines = read_table(spark, tables_dir, "lineitem").select(F.col("l_orderkey").alias("basket"), F.col("l_partkey").alias("part"), revenue.alias("worth"))
+    sold = lines.join(parts.where(F.col("item") != "").distinct(), "part").select("basket", "item", "worth")
+    return valuable_itemsets(sold, share).select(ITEMSET, F.col(COUNT).alias("order_count"), F.col("worth").alias("revenue"))
