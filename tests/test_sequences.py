@@ -8,8 +8,10 @@ from collections import defaultdict
 
 import pytest
 
+from basketweave.operators import sequences
 from basketweave.operators.sequences import frequent_sequences
 from basketweave.plans.orders import brand_sequences
+from basketweave.session import LevelStore
 
 PURCHASES = "who string, day int, what string, item int"
 
@@ -52,6 +54,25 @@ def test_sequences(spark):
         assert all(r["support"] == r["support_count"] / 26 for r in got)
 
 
+def test_no_table_grows_with_buyers_and_sequences(spark, monkeypatch):
+    """300 buyers who take a, b and c on each of three days, so that any of the seven sets can follow any other."""
+    monkeypatch.setattr(sequences, "BLOCK_ROWS", 5_000)
+    monkeypatch.setattr(sequences, "BLOCK_CANDIDATES", 100)
+    written = []
+
+    class Recorder(LevelStore):
+        def save(self, df, name="table"):
+            table, rows = super().save(df, name)
+            written.append(rows)
+            return table, rows
+
+    table = spark.range(300).selectExpr("id as buyer", "explode(sequence(1, 3)) as time").selectExpr("*", "explode(array('a', 'b', 'c')) as item")
+    got = frequent_sequences(table, 1.0, store=Recorder())
+    assert {r["support_count"] for r in got.collect()} == {300}
+    assert got.count() == 7 + 7**2 + 7**3
+    assert max(written) <= 300 * 3 * 7  # each set of each purchase once
+
+
 def test_no_sequences(spark):
     assert frequent_sequences(spark.createDataFrame([], PURCHASES), 0.5, "who", "day", "what").count() == 0
     one = spark.createDataFrame([("a", 1, "x", 0), ("b", 1, "y", 0)], PURCHASES)
