@@ -120,3 +120,17 @@ def test_stream_of_files_restarts_and_replays(spark, tmp_path):
     PerFileMiner(BatchMiner(output, 2))(spark.read.text(str(inbox / "0.txt")).select("*", "_metadata"), 0)
     assert {(r["batch_id"], "".join(r["itemset"])) for r in read_stream_rows(spark, output).collect()} == {(2, "c")}
     assert spark.read.text(f"{output}/batch_id=0").count() == 0
+
+
+def test_stream_reads_no_folders_of_other_batches(spark, tmp_path):
+    """Made-up files, beside an earlier batch whose file is deliberately broken."""
+    inbox, other = tmp_path / "inbox", tmp_path / "out" / "batch_id=7"
+    inbox.mkdir()
+    other.mkdir(parents=True)
+    (other / "part-0.gz").write_text("not compressed")
+    for n, lines in enumerate(["a\na", "b"]):
+        (inbox / f"{n}.txt").write_text(lines)
+    output = str(tmp_path / "out")
+    PerFileMiner(BatchMiner(output, 2))(spark.read.text(str(inbox)).select("*", "_metadata"), 0)
+    assert [("".join(r["itemset"]), r["support_count"]) for r in read_stream_rows(spark, output).collect()] == [("a", 2)]
+    assert {p.name for p in (tmp_path / "out").glob("batch_id=*")} == {"batch_id=0", "batch_id=1", "batch_id=7"}
