@@ -70,7 +70,7 @@ def normalize_items(items: Column) -> Column:
     """
     stripped = F.transform(items, strip_unicode)
     kept = F.filter(stripped, lambda x: x.isNotNull() & (x != F.lit("")))
-    return F.array_sort(F.array_distinct(kept))
+    return F.sort_array(F.array_distinct(kept))
 
 
 def parse_basket(line: Column, delimiter: str = ",") -> Column:

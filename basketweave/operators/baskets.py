@@ -26,9 +26,11 @@ NORMAL = {"normal": True}
 def parse_baskets(df: DataFrame, delimiter: str = ",", line_col: str = "value", keep=()) -> DataFrame:
     """Parse one basket per line of ``line_col``; keep the ``keep`` columns.
 
-    Empty baskets stay.
+    Empty baskets stay.  The parsed basket comes out of an ``explode``, so that
+    a condition on it does not parse the line once more.
     """
-    return df.select(*keep, parse_basket(F.col(line_col), delimiter).alias(ITEMS, metadata=NORMAL))
+    parsed = df.select(*keep, F.explode(F.array(parse_basket(F.col(line_col), delimiter))).alias(ITEMS))
+    return parsed.select(*keep, F.col(ITEMS).alias(ITEMS, metadata=NORMAL))
 
 
 def normalize_baskets(df: DataFrame, items_col: str = ITEMS, keep=()) -> DataFrame:

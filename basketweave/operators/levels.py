@@ -5,19 +5,24 @@ many independent basket collections at once (stores, sale days, requests,
 micro-batches).  Ungrouped mining uses a single constant group.
 
 Itemsets are sorted ``array<string>`` values, which Spark can hash, join and
-group on directly.  Counting is done with ``explode`` + hash aggregates and
-equi-joins only; nothing is collected to the driver except row counts.
+group on directly.  Baskets are counted where they lie, and only the counts are
+shuffled; the driver sees row counts, and candidates few enough to broadcast.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from basketweave.functions.thresholds import support_threshold_col
+from basketweave.operators.walks import PrefixTree, count_pairs, gathered
 from basketweave.session import LevelStore
 
 ITEMS = "items"
@@ -129,35 +134,48 @@ def restrict_baskets(
 ) -> DataFrame:
     """Keep only the basket items listed in ``universe``; drop baskets under ``min_size``.
 
-    Baskets are exploded, semi-joined to the listed items and regrouped, so a
-    basket costs as much as its own items however many are listed.  Columns
-    besides the items ride along.
+    A universe that is small enough is sent to every task, and baskets are cut
+    down where they lie; else they are exploded, joined and regrouped.  Either
+    way a basket costs as much as its own items.  Other columns ride along.
     """
+    g = list(group_cols)
     rest = [c for c in baskets.columns if c != ITEMS]
-    items = baskets.withColumn("_basket", F.monotonically_increasing_id()).select("_basket", *rest, F.explode(ITEMS).alias("item"))
-    kept = items.join(maybe_broadcast(universe, universe_rows), [*group_cols, "item"], "left_semi")
-    regrouped = kept.groupBy("_basket", *rest).agg(F.array_sort(F.collect_list("item")).alias(ITEMS))
-    return regrouped.where(F.size(ITEMS) >= min_size).drop("_basket")
+    if universe_rows > BROADCAST_ROW_LIMIT:
+        items = baskets.withColumn("_basket", F.monotonically_increasing_id()).select("_basket", *rest, F.explode(ITEMS).alias("item"))
+        kept = items.join(universe, [*g, "item"], "left_semi")
+        regrouped = kept.groupBy("_basket", *rest).agg(F.sort_array(F.collect_list("item")).alias(ITEMS))
+        return regrouped.where(F.size(ITEMS) >= min_size).drop("_basket")
+    tree = PrefixTree(universe.select(*g, F.array("item").alias(ITEMS)).toArrow(), g, ITEMS, 1)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in gathered(batches):
+            rows, items = tree.cut(table, ITEMS, min_size)
+            yield from pa.table([*table.select(rest).take(rows).columns, items], names=[*rest, ITEMS]).to_batches()
+
+    schema = T.StructType([*(baskets.schema[c] for c in rest), T.StructField(ITEMS, T.ArrayType(T.StringType()))])
+    return baskets.select(*rest, ITEMS).mapInArrow(cut, schema).withColumn(ITEMS, F.sort_array(ITEMS))
+
+
+def _found_schema(baskets: DataFrame, keep: Sequence[str], *more: T.StructField) -> T.StructType:
+    return T.StructType([*(baskets.schema[c] for c in keep), T.StructField(ITEMSET, T.ArrayType(T.StringType())), *more])
 
 
 def pair_counts(baskets: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     """Baskets holding each pair of items, counted from the pairs that occur.
 
-    This never builds the cross product of frequent items: each basket emits
-    only its own pairs, and partial aggregation combines them map-side.
+    This never builds the cross product of frequent items: each basket gives
+    only its own pairs, and a task adds them up before they are shuffled.
     """
     g = list(group_cols)
-    first = baskets.select(*g, F.posexplode(ITEMS).alias("_i", "_a"), ITEMS)
-    pairs = first.select(
-        *g,
-        "_a",
-        F.explode(F.slice(ITEMS, F.col("_i") + 2, F.size(ITEMS))).alias("_b"),
-    )
-    return (
-        pairs.groupBy(*g, "_a", "_b")
-        .agg(F.count(F.lit(1)).alias(COUNT))
-        .select(*g, F.array("_a", "_b").alias(ITEMSET), COUNT)
-    )
+    schema = _found_schema(baskets, g, T.StructField(COUNT, T.LongType()))
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in gathered(batches):
+            for groups, pairs, counts in count_pairs(table, g, ITEMS):
+                yield from pa.table([*groups.columns, pairs, pa.array(counts, pa.int64())], names=[*g, ITEMSET, COUNT]).to_batches()
+
+    pairs = baskets.select(*g, ITEMS).mapInArrow(counted, schema)
+    return pairs.groupBy(*g, ITEMSET).agg(F.sum(COUNT).alias(COUNT))
 
 
 def candidate_join(level: DataFrame, group_cols: Sequence[str], k: int) -> DataFrame:
@@ -219,6 +237,36 @@ def contained_candidates(
 ) -> DataFrame:
     """``(group..., carry..., itemset)`` for every k-candidate each basket holds.
 
+    Candidates that are few enough are sent to every task, which follows them
+    through many baskets at once (:class:`PrefixTree`); more are joined.
+    ``carry`` columns ride along untouched.
+    """
+    if candidate_rows > BROADCAST_ROW_LIMIT:
+        return joined_candidates(baskets, candidates, candidate_rows, group_cols, k, carry)
+    keep = [*group_cols, *carry]
+    wanted = candidates.select(*group_cols, ITEMSET).toArrow()
+    tree = PrefixTree(wanted, list(group_cols), ITEMSET, k)
+    itemsets = wanted[ITEMSET].combine_chunks()
+
+    def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in gathered(batches):
+            for rows, found in tree.found(table, ITEMS):
+                columns = table.select(keep).take(pa.array(rows)).columns
+                yield from pa.table([*columns, itemsets.take(pa.array(found))], names=[*keep, ITEMSET]).to_batches()
+
+    return baskets.select(*keep, ITEMS).mapInArrow(held, _found_schema(baskets, keep))
+
+
+def joined_candidates(
+    baskets: DataFrame,
+    candidates: DataFrame,
+    candidate_rows: int,
+    group_cols: Sequence[str],
+    k: int,
+    carry: Sequence[str] = (),
+) -> DataFrame:
+    """What :func:`contained_candidates` gives, for any number of candidates.
+
     Each basket starts one walk per item that begins some candidate; a walk
     extends with later items of the basket and survives only while its
     prefix is the prefix of a candidate.  Every step is an explode and an
@@ -271,8 +319,22 @@ def candidate_support(
 ) -> DataFrame:
     """Count the baskets that hold each k-candidate (see :func:`contained_candidates`)."""
     g = list(group_cols)
-    held = contained_candidates(baskets, candidates, candidate_rows, g, k)
-    return held.groupBy(*g, ITEMSET).agg(F.count(F.lit(1)).alias(COUNT))
+    if candidate_rows > BROADCAST_ROW_LIMIT:
+        held = joined_candidates(baskets, candidates, candidate_rows, g, k)
+        return held.groupBy(*g, ITEMSET).agg(F.count(F.lit(1)).alias(COUNT))
+    wanted = candidates.select(*g, ITEMSET).toArrow()
+    tree = PrefixTree(wanted, g, ITEMSET, k)
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(wanted.num_rows, np.int64)
+        for table in gathered(batches):
+            for _, found in tree.found(table, ITEMS):
+                counts += np.bincount(found, minlength=len(counts))
+        held = np.flatnonzero(counts)
+        yield from wanted.take(pa.array(held)).append_column(COUNT, pa.array(counts[held])).to_batches()
+
+    schema = _found_schema(baskets, g, T.StructField(COUNT, T.LongType()))
+    return baskets.select(*g, ITEMS).mapInArrow(counted, schema).groupBy(*g, ITEMSET).agg(F.sum(COUNT).alias(COUNT))
 
 
 def union_levels(levels: Sequence[DataFrame], thresholds: Thresholds) -> DataFrame:
