@@ -29,8 +29,8 @@ def parse_baskets(df: DataFrame, delimiter: str = ",", line_col: str = "value",
     Empty baskets stay.  The parsed basket comes out of an ``explode``, so that
     a condition on it does not parse the line once more.
     """
-    parsed = df.select(*keep, F.explode(F.array(parse_basket(F.col(line_col), delimiter))).alias(ITEMS))
-    return parsed.select(*keep, F.col(ITEMS).alias(ITEMS, metadata=NORMAL))
+    parsed = F.explode(F.array(parse_basket(F.col(line_col), delimiter))).alias(ITEMS)
+    return df.select(*keep, parsed).withMetadata(ITEMS, NORMAL)
 
 
 def normalize_baskets(df: DataFrame, items_col: str = ITEMS, keep=()) -> DataFrame:

@@ -59,3 +59,5 @@ def test_a_condition_on_baskets_does_not_parse_lines_again(spark, scratch):
     full = parse_baskets(spark.read.parquet(scratch)).where(F.size(ITEMS) > 0)
     assert [r["items"] for r in full.collect()] == [["a", "b"]]
     assert plan_of(full).count("split(") == 1
+    named = parse_baskets(spark.read.parquet(scratch), keep=[F.length("value").alias("length")])
+    assert {(r["length"], *r["items"]) for r in named.collect()} == {(4, "a", "b"), (2,), (None,)}
