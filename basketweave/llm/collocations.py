@@ -35,9 +35,11 @@ COUNTERS = 1_000_000
 #: Size of the filter that is sent to every task.
 FILTER_BITS = 1 << 28
 #: Bytes of text worked on together; the arrays take some sixty times as much.
-_BLOCK_BYTES = 2 << 20
+_BLOCK_BYTES = 1 << 19
 _RUNS_AT_ONCE = 4_000_000
 _PHRASES_AT_ONCE = 1_500_000
+#: Rows, or packed counters of one row, that a task hands over together.
+_SENT_AT_ONCE = 1 << 17
 
 # Letters A-Z in lower case, tabs as spaces, and every mark that ends a piece as a full stop.
 _ENDS = b".,;:!?\n\v\f\r"
@@ -110,6 +112,15 @@ class Block:
     def phrase(self, first: int, length: int) -> bytes:
         return self.text[self.starts[first] : self.ends[first + length - 1]]
 
+    def phrases(self, first: np.ndarray, length: int) -> pa.Array:
+        """The runs of ``length`` words that begin at the words ``first``."""
+        starts = self.starts[first]
+        sizes = self.ends[first + length - 1] - starts
+        offsets = np.append(0, np.cumsum(sizes))
+        at = np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])
+        data = np.frombuffer(self.text, np.uint8)[at]
+        return pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)])
+
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
     for languages, texts in text_slices(batches, key="lang", size=_BLOCK_BYTES):
@@ -180,9 +191,10 @@ class Summary:
 
 def _marked(keys: np.ndarray, share: int) -> bytes:
     """The ``share`` bits of one partition, with those of ``keys`` set."""
-    bits = np.zeros(share, bool)
-    bits[(keys.astype(np.uint64) * np.uint64(share)) >> np.uint64(32)] = True
-    return np.packbits(bits, bitorder="little").tobytes()
+    bits = np.zeros(share // 8, np.uint8)
+    at = (keys.astype(np.uint64) * np.uint64(share)) >> np.uint64(32)
+    np.bitwise_or.at(bits, at >> np.uint64(3), np.uint8(1) << (at & np.uint64(7)).astype(np.uint8))
+    return bits.tobytes()
 
 
 class RunFilter:
@@ -211,14 +223,20 @@ def frequent_run_filter(docs: DataFrame, least: int, counters: int = COUNTERS, f
     marks = RunFilter(parts, filter_bits)
     share = marks.share
 
-    def packed(hashes: list[np.ndarray]) -> pa.RecordBatch:
+    def packed(hashes: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         places = np.concatenate(hashes)
-        places, counts = _added(places, np.ones(len(places), np.int32))
-        part = (places >> np.uint64(32)).astype(np.int64)
-        at = np.flatnonzero(np.append(True, part[1:] != part[:-1])) if len(part) else part
-        keys, n = np.split(places.astype(np.uint32), at[1:]), np.split(counts.astype(np.int32), at[1:])
-        blobs = [pa.array([a.tobytes() for a in column[: len(at)]], pa.binary()) for column in (keys, n)]
-        return pa.RecordBatch.from_arrays([pa.array(part[at], pa.int64()), *blobs], ["part", "keys", "counts"])
+        hashes.clear()
+        places.sort()
+        at = np.flatnonzero(np.append(places[:1] == places[:1], places[1:] != places[:-1]))
+        counts = np.diff(at, append=len(places)).astype(np.int32)
+        places = places[at]
+        del at
+        for first in range(0, len(places), _SENT_AT_ONCE):
+            some, n = places[first : first + _SENT_AT_ONCE], counts[first : first + _SENT_AT_ONCE]
+            part = (some >> np.uint64(32)).astype(np.int64)
+            cuts = np.flatnonzero(part[1:] != part[:-1]) + 1
+            blobs = [pa.array([a.tobytes() for a in np.split(column, cuts)], pa.binary()) for column in (some.astype(np.uint32), n)]
+            yield pa.RecordBatch.from_arrays([pa.array(part[np.append(0, cuts)]), *blobs], ["part", "keys", "counts"])
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = [], 0
@@ -227,10 +245,10 @@ def frequent_run_filter(docs: DataFrame, least: int, counters: int = COUNTERS, f
                 held.append(_places(block.runs(length)[1], parts))
                 n += len(held[-1])
             if n > _RUNS_AT_ONCE:
-                yield packed(held)
-                held, n = [], 0
+                yield from packed(held)
+                n = 0
         if held:
-            yield packed(held)
+            yield from packed(held)
 
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         summaries: dict[int, Summary] = {}
@@ -254,7 +272,12 @@ class Tally:
     def __init__(self):
         self.keys, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int64)  # hashes in order, and where their counts are
         self.counts = np.zeros(0, np.int64)
-        self.labels: list[tuple[str, bytes, int]] = []
+        self.labels: list[pa.RecordBatch] = []
+
+    def label(self, languages: pa.Array, phrases: pa.Array, words: int) -> None:
+        """Name the next places."""
+        columns = [languages.cast(pa.string()), phrases.cast(pa.string()), pa.array(np.full(len(phrases), words, np.int32))]
+        self.labels.append(pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "words"]))
 
     def add(self, block: Block, length: int, first: np.ndarray, hashes: np.ndarray) -> None:
         keys, at, n = np.unique(hashes, return_index=True, return_counts=True)
@@ -262,16 +285,16 @@ class Tally:
         known = np.append(self.keys, np.uint64(0))[where] == keys
         known &= where < len(self.keys)
         self.counts[self.places[where[known]]] += n[known]
-        words = first[at[~known]].tolist()
-        places = np.arange(len(words)) + len(self.labels)
-        self.labels += [(block.languages[block.part[w]], block.phrase(w, length), length) for w in words]
+        words = first[at[~known]]
+        places = np.arange(len(words)) + len(self.counts)
+        self.label(pa.array(block.languages, pa.string()).take(pa.array(block.part[words])), block.phrases(words, length), length)
         self.counts = np.append(self.counts, n[~known])
         self.keys, self.places = np.insert(self.keys, where[~known], keys[~known]), np.insert(self.places, where[~known], places)
 
-    def rows(self) -> pa.RecordBatch:
-        languages, phrases, words = zip(*self.labels, strict=True) if self.labels else ((), (), ())
-        columns = [pa.array(languages, pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(words, pa.int32()), pa.array(self.counts)]
-        return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "words", "n"])
+    def rows(self) -> list[pa.RecordBatch]:
+        if not self.labels:
+            return []
+        return pa.Table.from_batches(self.labels).append_column("n", pa.array(self.counts)).to_batches(_SENT_AT_ONCE)
 
 
 def count_marked_runs(docs: DataFrame, marks: RunFilter) -> DataFrame:
@@ -286,12 +309,12 @@ def count_marked_runs(docs: DataFrame, marks: RunFilter) -> DataFrame:
                 first, hashes = block.runs(length)
                 marked = marks.holds(hashes)
                 tally.add(block, length, first[marked], hashes[marked])
-            if len(tally.labels) > _PHRASES_AT_ONCE:
-                yield tally.rows()
+            if len(tally.counts) > _PHRASES_AT_ONCE:
+                yield from tally.rows()
                 tally = Tally()
-        tally.labels += [(lang, b"", 0) for lang in totals]
+        tally.label(pa.array([*totals], pa.string()), pa.array([b""] * len(totals), pa.binary()), 0)
         tally.counts = np.append(tally.counts, [*totals.values()]).astype(np.int64)
-        yield tally.rows()
+        yield from tally.rows()
 
     counts = docs.mapInArrow(counted, "lang string, phrase string, words int, n long")
     return counts.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))

@@ -9,6 +9,7 @@ import itertools
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -228,6 +229,30 @@ def test_summaries_keep_what_is_frequent():
     assert set(range(50)) <= set(small.survivors().tolist())
 
 
+def test_marks_take_no_more_than_their_bits():
+    keys = np.array([0, 7, 1 << 31, (1 << 32) - 1], np.uint32)
+    tracemalloc.start()
+    marked = collocations._marked(keys, 1 << 24)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.flatnonzero(np.unpackbits(np.frombuffer(marked, np.uint8), bitorder="little")).tolist() == [0, 1 << 23, (1 << 24) - 1]
+    assert peak < 3 * len(marked)
+
+
+def test_counted_phrases_leave_in_small_batches(monkeypatch):
+    monkeypatch.setattr(collocations, "_SENT_AT_ONCE", 4)
+    block = collocations.Block([("en", "a bc d a bc é".encode(), 0), ("de", b"a bc", 0)])
+    tally = collocations.Tally()
+    for length in (1, 2):
+        tally.add(block, length, *block.runs(length))
+    batches = tally.rows()
+    assert max(b.num_rows for b in batches) <= 4
+    assert Counter({tuple(row.values())[:2]: row["n"] for b in batches for row in b.to_pylist()}) == Counter(
+        {("en", "a"): 2, ("en", "bc"): 2, ("en", "d"): 1, ("en", "é"): 1, ("de", "a"): 1, ("de", "bc"): 1}
+        | {("en", "a bc"): 2, ("en", "bc d"): 1, ("en", "d a"): 1, ("en", "bc é"): 1, ("de", "a bc"): 1}
+    )
+
+
 def test_long_texts_in_parts(monkeypatch):
     text = "a b c d, e f g.h i  j\tk a b c d " * 6
     batch = pa.RecordBatch.from_pydict({"lang": ["en", "xx"], "text": [text, "a b c"]})
