@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from basketweave.operators import levels
 from basketweave.operators.baskets import ITEMS, parse_baskets
+from basketweave.operators.miners import mine_frequent_itemsets
+from basketweave.session import LevelStore
 
 BASKETS = [("x", "abcd"), ("x", "abd"), ("x", "bd"), ("y", "abcd"), ("y", ""), ("y", "acd"), ("z", "abd"), (None, "abd")]
 ROWS = [(n, shop, list(items)) for n, (shop, items) in enumerate(BASKETS)]
@@ -61,3 +63,30 @@ def test_a_condition_on_baskets_does_not_parse_lines_again(spark, scratch):
     assert plan_of(full).count("split(") == 1
     named = parse_baskets(spark.read.parquet(scratch), keep=[F.length("value").alias("length")])
     assert {(r["length"], *r["items"]) for r in named.collect()} == {(4, "a", "b"), (2,), (None,)}
+
+
+def test_rare_items_are_dropped_before_they_are_counted(spark):
+    """Nearly every item is a different one, as where lines hold no delimiter."""
+    baskets = spark.range(40_000).selectExpr("id % 2 as g", "array(concat('line ', id), if(id % 4 < 2, 'often', 'x')) as items")
+    th = levels.basket_thresholds(baskets, ["g"], 0.5)
+    items = baskets.selectExpr("g", "explode(items) as item")
+    left = levels.without_rare_items(items, th)
+    assert left.where("item in ('often', 'x')").count() == 40_000
+    assert left.count() < 40_100
+    assert sorted(map(tuple, levels.frequent_items(baskets, th).collect())) == [(g, [i], 10_000) for g in (0, 1) for i in ("often", "x")]
+
+
+def test_groups_without_a_threshold_are_not_kept(spark):
+    saved = []
+
+    class Store(LevelStore):
+        def save(self, df, name="table"):
+            table, rows = super().save(df, name)
+            saved.append((name, rows))
+            return table, rows
+
+    baskets = spark.range(100).selectExpr("id % 4 as g", "array('a') as items")
+    wanted = spark.createDataFrame([(1, 20)], "g long, threshold long")
+    mined = mine_frequent_itemsets(baskets, None, group_cols=["g"], group_thresholds=wanted, store=Store())
+    assert [tuple(r) for r in mined.collect()] == [(1, ["a"], 25, 1.0)]
+    assert saved[0] == ("baskets", 25)
