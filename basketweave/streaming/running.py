@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from basketweave.operators.baskets import ITEMS, NORMAL, resolve_basket_column
 from basketweave.operators.miners import mine_frequent_itemsets
 from basketweave.streaming.jobs import path_exists
-from basketweave.streaming.sources import read_basket_stream
+from basketweave.streaming.sources import read_basket_stream, start_draining
 
 SEEN_SCHEMA = T.StructType(
     [T.StructField("file", T.StringType()), T.StructField(ITEMS, T.ArrayType(T.StringType()), metadata=NORMAL)]
@@ -46,7 +46,7 @@ def start_collecting_stream(
 
     stream = read_basket_stream(spark, input_dir, source_format, max_files_per_trigger).select("*", "_metadata")
     writer = stream.writeStream.foreachBatch(collect).option("checkpointLocation", checkpoint_dir)
-    return (writer if continuous else writer.trigger(availableNow=True)).start()
+    return start_draining(spark, writer, continuous)
 
 
 def running_itemsets(spark: SparkSession, seen_dir: str, min_support: float, algorithm: str = "datid") -> DataFrame:

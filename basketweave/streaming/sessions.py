@@ -24,6 +24,7 @@ from basketweave.operators.baskets import ITEMS, normalize_baskets
 from basketweave.plans.batch import mine_rules
 from basketweave.session import LevelStore, delete_folder
 from basketweave.streaming.jobs import path_exists
+from basketweave.streaming.sources import start_draining
 
 SESSION_SCHEMA = "user string, start long, end long, items array<string>"
 _MICROS = 1_000_000
@@ -109,7 +110,7 @@ def start_session_stream(
     goes on with ``continuous``.
     """
     writer = events.writeStream.foreachBatch(SessionKeeper(sessions_dir, gap_hours, late_hours)).option("checkpointLocation", checkpoint_dir)
-    return (writer if continuous else writer.trigger(availableNow=True)).start()
+    return start_draining(spark, writer, continuous)
 
 
 def read_sessions(spark: SparkSession, sessions_dir: str) -> DataFrame:

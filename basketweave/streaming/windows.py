@@ -21,7 +21,7 @@ from basketweave.functions.thresholds import support_threshold_col, validate_min
 from basketweave.operators.baskets import ITEMS, resolve_basket_column
 from basketweave.operators.levels import COUNT, SUPPORT
 from basketweave.streaming.jobs import path_exists
-from basketweave.streaming.sources import read_basket_stream
+from basketweave.streaming.sources import read_basket_stream, start_draining
 
 SALE_DATE = r"d=(\d{4}-\d{2}-\d{2})"
 COUNTS_SCHEMA = "sale_date date, item string, n long"
@@ -71,7 +71,7 @@ def start_counting_stream(
 
     stream = read_basket_stream(spark, input_dir, "text", max_files_per_trigger).select("*", "_metadata")
     writer = stream.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint_dir)
-    return (writer if continuous else writer.trigger(availableNow=True)).start()
+    return start_draining(spark, writer, continuous)
 
 
 def _table(spark: SparkSession, path: str, schema: str) -> DataFrame:
