@@ -298,7 +298,11 @@ class Tally:
 
 
 def count_marked_runs(docs: DataFrame, marks: RunFilter) -> DataFrame:
-    """``lang, phrase, words, n`` of every run in the filter, and of all words of a language under ``words`` 0."""
+    """``lang, phrase, words, n`` of every run in the filter, and of all words of a language under ``words`` 0.
+
+    A frequent run is in nearly every part of the texts, and each task sends its
+    count once.  So there is one task for each core, however many parts there are.
+    """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tally, totals = Tally(), Counter()
@@ -316,7 +320,8 @@ def count_marked_runs(docs: DataFrame, marks: RunFilter) -> DataFrame:
         tally.counts = np.append(tally.counts, [*totals.values()]).astype(np.int64)
         yield from tally.rows()
 
-    counts = docs.mapInArrow(counted, "lang string, phrase string, words int, n long")
+    tasks = docs.sparkSession.sparkContext.defaultParallelism
+    counts = docs.coalesce(tasks).mapInArrow(counted, "lang string, phrase string, words int, n long")
     return counts.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
 
 

@@ -253,6 +253,17 @@ def test_counted_phrases_leave_in_small_batches(monkeypatch):
     )
 
 
+def test_each_core_sends_its_counts_once(spark, texts):
+    """However many parts the texts are in."""
+    docs = spark.createDataFrame([(*t, 0, 0, "") for t in texts], TEXTS).select("lang", "text").where("lang is not null").repartition(50)
+    everything = collocations.RunFilter(1, 8)
+    everything.put(0, b"\xff")
+    counts = collocations.count_marked_runs(docs, everything)
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert f"Coalesce {spark.sparkContext.defaultParallelism}" in plan
+    assert counts.where("words = 0").count() == docs.select("lang").distinct().count()
+
+
 def test_long_texts_in_parts(monkeypatch):
     text = "a b c d, e f g.h i  j\tk a b c d " * 6
     batch = pa.RecordBatch.from_pydict({"lang": ["en", "xx"], "text": [text, "a b c"]})
